@@ -23,8 +23,9 @@ def strip_quote_pairs(c: Column) -> Column:
 
     Pairs are matched left to right, so an unpaired quote stays: ``'Mitte'``
     becomes ``Mitte``, ``a 'b' c`` becomes ``a b c`` and ``O'Neil`` is kept.
+    Cells without a quote skip the regular expression.
     """
-    return F.regexp_replace(c, "'([^']*)'", "$1")
+    return F.when(F.instr(c, "'") > 0, F.regexp_replace(c, "'([^']*)'", "$1")).otherwise(c)
 
 
 def null_if_missing(c: Column) -> Column:
