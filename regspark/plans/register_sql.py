@@ -304,8 +304,8 @@ POSTCODE_COUNTS_SQL = with_register(
     "FROM month_snapshot GROUP BY postcode", month=True)
 SNAPSHOT_REBUILD_DRIFT_SQL = with_register("""
 SELECT m.period, b.opendata_id
-FROM business b, (SELECT unnest(generate_series(first_period, last_period, INTERVAL 1 MONTH))
-                  AS period FROM bounds) m
+FROM business b, (SELECT CAST(unnest(generate_series(first_period, last_period,
+                  INTERVAL 1 MONTH)) AS DATE) AS period FROM bounds) m
 WHERE m.period BETWEEN b.created_on AND b.updated_on
   AND NOT EXISTS (SELECT 1 FROM obs o WHERE o.opendata_id = b.opendata_id
                   AND o.period = m.period)""")
