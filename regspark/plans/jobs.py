@@ -392,3 +392,28 @@ def find_orphans(spark: SparkSession, data_dir: str) -> DataFrame:
     return (branch.filter(F.col("opendata_id").isNotNull())
             .join(known, "opendata_id", "left_anti")
             .select("key", "opendata_id", "created_on", "ihk_branch_id"))
+
+
+# ------------------------------------------------------------------ predictions
+
+def exit_prediction(spark: SparkSession, data_dir: str, month=None) -> DataFrame:
+    """Probability that each business of the newest month is gone next month."""
+    from . import models
+    build = _build(spark, data_dir)
+    return models.exit_prediction(build.obs, build.load_time_snapshots, month)
+
+
+def size_band_imputation(spark: SparkSession, data_dir: str, date=None) -> DataFrame:
+    """Likely size band of businesses whose band is unknown in a rebuilt month."""
+    from . import models
+    return models.size_band_imputation(_rebuilt(_build(spark, data_dir), date))
+
+
+def lookup_demand_forecast(spark: SparkSession, data_dir: str, horizon_days: int = 28
+                           ) -> DataFrame:
+    """Daily map requests per district for the weeks after the log ends."""
+    from . import models
+    build = _build(spark, data_dir)
+    requests = models.request_districts(_lookups(spark, data_dir), build.location,
+                                        session_time_zone(spark))
+    return models.lookup_demand_forecast(requests, horizon_days)
