@@ -48,32 +48,36 @@ def numeric_text(c: Column) -> Column:
     return F.when(is_numeric(c), c)
 
 
-def integral_decimal(num: Column) -> Column:
+def split_number(num: Column) -> Column:
+    """Numeric text split at the decimal point: [signed integer digits, fraction]."""
+    return F.split(num, r"\.", 2)
+
+
+def integral_decimal(num: Column, parts: Column | None = None) -> Column:
     """Numeric text (see :func:`numeric_text`) rounded half away from zero to
     a decimal(38,0).
 
-    Works on the digits with plain string functions, so no binary or
-    intermediate rounding is involved; NULL for more than 38 integer digits.
+    Works on the digits, so no binary or intermediate rounding is involved:
+    the signed integer digits are cast exactly, and one unit away from zero
+    is added when the first fraction digit is 5 or more.  NULL for more than
+    38 integer digits.  ``parts`` may pass a precomputed :func:`split_number`.
     """
-    signed = num.substr(1, 1).isin("+", "-")
-    body = F.when(signed, num.substr(2, 1 << 20)).otherwise(num)
-    digits = F.substring_index(body, ".", 1)
-    point = F.instr(body, ".")
-    bump = F.when((point > 0) & (body.substr(point + 1, F.lit(1)) >= F.lit("5")), F.lit(1)) \
-        .otherwise(F.lit(0))
-    magnitude = F.try_add(digits.try_cast("decimal(38,0)"), bump.cast("decimal(1,0)"))
-    value = F.when(num.startswith("-"), -magnitude).otherwise(magnitude)
-    return value.cast("decimal(38,0)")
-
-
-def to_int(num: Column) -> Column:
+    parts = split_number(num) if parts is None else parts
+    whole = F.try_element_at(parts, F.lit(1)).try_cast("decimal(38,0)")
+    first_fraction = F.substring(F.try_element_at(parts, F.lit(2)), 1, 1)
+    step = F.when(first_fraction >= F.lit("5"),
+                  F.when(num.startswith("-"), F.lit(-1)).otherwise(F.lit(1))).otherwise(F.lit(0))
+    return F.try_add(whole, step.cast("decimal(1,0)")).cast("decimal(38,0)")
+
+
+def to_int(num: Column, parts: Column | None = None) -> Column:
     """Numeric text rounded half away from zero to int; NULL beyond the int range."""
-    return integral_decimal(num).try_cast("int")
+    return integral_decimal(num, parts).try_cast("int")
 
 
-def to_id(num: Column) -> Column:
+def to_id(num: Column, parts: Column | None = None) -> Column:
     """Numeric text as its integer digits without leading zeros."""
-    return integral_decimal(num).try_cast("string")
+    return integral_decimal(num, parts).try_cast("string")
 
 
 def to_double(num: Column) -> Column:
@@ -96,7 +100,8 @@ def round_coordinate(x: Column) -> Column:
             .otherwise(F.call_function("format_number", x, F.lit("0.00000")).try_cast("decimal(8,5)")))
 
 
-def clean_age(raw: Column, num: Column) -> Column:
+def clean_age(raw: Column, num: Column, parts: Column | None = None) -> Column:
     """Age in years from the raw cell and its numeric text; exactly ``100+``
     (before quote removal) is 100."""
-    return F.when(raw == F.lit(CAPPED_AGE_TEXT), F.lit(CAPPED_AGE)).otherwise(to_int(num))
+    return F.when(raw == F.lit(CAPPED_AGE_TEXT), F.lit(CAPPED_AGE)) \
+        .otherwise(to_int(num, parts))

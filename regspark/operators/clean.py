@@ -33,6 +33,7 @@ def _c(name: str) -> str:
 
 NUMERIC_FIELDS = ["opendata_id", "business_age", "latitude", "longitude", "postcode",
                   *INT_CODE_FIELDS]
+INTEGRAL_FIELDS = ["opendata_id", "business_age", "postcode", *INT_CODE_FIELDS]
 
 
 def annotate_lines(lines: DataFrame) -> DataFrame:
@@ -50,18 +51,21 @@ def annotate_lines(lines: DataFrame) -> DataFrame:
     t = {f: F.col("t_" + f) for f in EXTRACT_FIELDS}
     nums = texts.select("*", *[C.numeric_text(t[f]).alias("n_" + f) for f in NUMERIC_FIELDS])
     n = {f: F.col("n_" + f) for f in NUMERIC_FIELDS}
-    doubles = nums.select("*", C.to_double(n["latitude"]).alias("lat_d"),
-                          C.to_double(n["longitude"]).alias("lon_d"))
-    typed = doubles.select(
+    split = nums.select("*", *[C.split_number(n[f]).alias("p_" + f) for f in INTEGRAL_FIELDS],
+                        C.to_double(n["latitude"]).alias("lat_d"),
+                        C.to_double(n["longitude"]).alias("lon_d"))
+    p = {f: F.col("p_" + f) for f in INTEGRAL_FIELDS}
+    typed = split.select(
         "*",
-        C.to_id(n["opendata_id"]).alias(_c("opendata_id")),
+        C.to_id(n["opendata_id"], p["opendata_id"]).alias(_c("opendata_id")),
         encode_business_type(t["business_type"]).alias(_c("business_type")),
-        C.clean_age(F.col("business_age"), n["business_age"]).alias(_c("business_age")),
+        C.clean_age(F.col("business_age"), n["business_age"], p["business_age"])
+        .alias(_c("business_age")),
         encode_employees_range(t["employees_range"]).alias(_c("employees_range")),
         C.round_coordinate(F.col("lat_d")).alias(_c("latitude")),
         C.round_coordinate(F.col("lon_d")).alias(_c("longitude")),
-        C.to_int(n["postcode"]).alias(_c("postcode")),
-        *[C.to_int(n[f]).alias(_c(f)) for f in INT_CODE_FIELDS],
+        C.to_int(n["postcode"], p["postcode"]).alias(_c("postcode")),
+        *[C.to_int(n[f], p[f]).alias(_c(f)) for f in INT_CODE_FIELDS],
         *[t[f].alias(_c(f)) for f in TEXT_FIELDS],
     )
 

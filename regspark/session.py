@@ -17,8 +17,15 @@ RECOMMENDED_CONF = {
     "spark.sql.adaptive.skewJoin.enabled": "true",
     "spark.sql.sources.partitionOverwriteMode": "static",
     "spark.sql.parquet.datetimeRebaseModeInWrite": "CORRECTED",
+    # generated methods above the JVM's JIT size limit would run interpreted;
+    # such plan parts fall back to per-operator code generation instead
+    "spark.sql.codegen.hugeMethodLimit": "8000",
 }
 
+# JVM option for driver and executors: let the JIT compile large generated
+# methods (the cleaning projection produces some).
+JVM_OPTIONS = "-XX:-DontCompileHugeMethods"
+
 
 def build_session(master: str = "local[*]", app_name: str = "regspark",
                   shuffle_partitions: int | None = None,
@@ -27,6 +34,8 @@ def build_session(master: str = "local[*]", app_name: str = "regspark",
     builder = SparkSession.builder.master(master).appName(app_name)
     conf = dict(RECOMMENDED_CONF)
     conf["spark.ui.enabled"] = "false"
+    conf["spark.driver.extraJavaOptions"] = JVM_OPTIONS
+    conf["spark.executor.extraJavaOptions"] = JVM_OPTIONS
     if shuffle_partitions is not None:
         conf["spark.sql.shuffle.partitions"] = str(shuffle_partitions)
     conf.update(extra or {})
