@@ -26,6 +26,7 @@ class RegisterBuild:
     rows: DataFrame
     session_tz: str = "UTC"
     materialize_obs: bool = True
+    materialize_lines: bool = False
 
     @classmethod
     def from_dir(cls, spark: SparkSession, data_dir: str,
@@ -52,7 +53,14 @@ class RegisterBuild:
 
     @cached_property
     def annotated(self) -> DataFrame:
-        return clean.annotate_lines(self.lines)
+        """Lines with cleaned values and line-level reject reasons.
+
+        Both the observations and the rejects are derived from these; a job
+        that needs both sets ``materialize_lines`` so the lines are cleaned
+        once instead of once per branch.
+        """
+        annotated = clean.annotate_lines(self.lines)
+        return materialize(annotated) if self.materialize_lines else annotated
 
     @cached_property
     def _split(self) -> tuple[DataFrame, DataFrame]:
