@@ -46,8 +46,8 @@ def annotate_lines(lines: DataFrame) -> DataFrame:
     """
     stripped = lines.select("*", *[C.strip_quote_pairs(F.col(f)).alias("s_" + f)
                                    for f in EXTRACT_FIELDS])
-    texts = stripped.select("*", *[C.null_if_missing(F.col("s_" + f)).alias("t_" + f)
-                                   for f in EXTRACT_FIELDS])
+    texts = stripped.select(*lines.columns, *[C.null_if_missing(F.col("s_" + f)).alias("t_" + f)
+                                              for f in EXTRACT_FIELDS])
     t = {f: F.col("t_" + f) for f in EXTRACT_FIELDS}
     nums = texts.select("*", *[C.numeric_text(t[f]).alias("n_" + f) for f in NUMERIC_FIELDS])
     n = {f: F.col("n_" + f) for f in NUMERIC_FIELDS}
