@@ -191,6 +191,10 @@ def size_mix_by_district(spark: SparkSession, data_dir: str) -> DataFrame:
     return reports.size_mix_by_district(_build(spark, data_dir).load_time_snapshots)
 
 
+def register_size_trend(spark: SparkSession, data_dir: str) -> DataFrame:
+    return reports.register_size_trend(_build(spark, data_dir).load_time_snapshots)
+
+
 def unknown_size_share(spark: SparkSession, data_dir: str) -> DataFrame:
     return reports.unknown_size_share(_build(spark, data_dir).load_time_snapshots)
 

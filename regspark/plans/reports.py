@@ -49,6 +49,25 @@ def size_mix_by_district(snapshots: DataFrame) -> DataFrame:
         "share", F.col("businesses") / F.sum("businesses").over(district))
 
 
+def register_size_trend(snapshots: DataFrame) -> DataFrame:
+    """Businesses per month and size band as loaded, with the change from
+    the previous month with rows (NULL in the first)."""
+    counts = snapshots.groupBy("period", "employees_range") \
+        .agg(F.count(F.lit(1)).alias("businesses"))
+    months = snapshots.select("period").distinct()
+    prev = months.select("period", F.lag("period").over(Window.orderBy("period"))
+                         .alias("prev_period"))
+    # one row per month, so the global window above is tiny
+    earlier = counts.select(F.col("period").alias("prev_period"), "employees_range",
+                            F.col("businesses").alias("prev_businesses"))
+    return (counts.join(prev, "period")
+            .join(earlier, ["prev_period", "employees_range"], "left")
+            .select("period", "employees_range", "businesses",
+                    F.when(F.col("prev_period").isNotNull(),
+                           F.col("businesses") - F.coalesce("prev_businesses", F.lit(0)))
+                    .alias("change")))
+
+
 def unknown_size_share(snapshots: DataFrame) -> DataFrame:
     """Businesses per month with an unknown size band (code 15)."""
     return (snapshots.groupBy("period")

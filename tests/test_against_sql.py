@@ -22,6 +22,7 @@ STATEMENTS = {
     "list_snapshots": S.LIST_SNAPSHOTS_SQL,
     "district_industry_counts": S.DISTRICT_INDUSTRY_COUNTS_SQL,
     "unknown_size_share": S.UNKNOWN_SIZE_SHARE_SQL,
+    "register_size_trend": S.REGISTER_SIZE_TREND_SQL,
     "postcode_counts": S.POSTCODE_COUNTS_SQL,
     "snapshot_rebuild_drift": S.SNAPSHOT_REBUILD_DRIFT_SQL,
     "tenure_at_location": S.TENURE_AT_LOCATION_SQL,
