@@ -70,11 +70,11 @@ class RegisterBuild:
     def obs(self) -> DataFrame:
         """Cleaned observations, one per business and period.
 
-        Hash-partitioned by business id once: the business table, the three
-        histories and the snapshot fold all group by id, so they reuse this
-        one shuffle (the plans share the exchange) instead of each shuffling
-        the observations again.  After de-duplication an id has at most one
-        row per month, so this partitioning cannot be skewed.
+        Hash-partitioned by business id.  Without materializing, the business
+        table and the fold reuse that shuffle within one plan; materialized,
+        every table derived here reads the checkpoint instead of cleaning the
+        raw lines again.  After de-duplication an id has at most one row per
+        month, so this partitioning cannot be skewed.
         """
         obs = self._split[0].repartition("opendata_id")
         return materialize(obs) if self.materialize_obs else obs
