@@ -1,4 +1,4 @@
-"""Sites: positions linked by businesses stored at more than one of them."""
+"""Connected components, and the sites they form among stored positions."""
 
 from __future__ import annotations
 
@@ -8,37 +8,59 @@ from pyspark.sql import functions as F
 from ..session import materialize
 
 
-def co_location_components(location: DataFrame, max_rounds: int = 100) -> DataFrame:
+def connected_components(links: DataFrame) -> DataFrame:
+    """Name every linked node's component by its smallest node.
+
+    ``links`` has two columns of one orderable type; direction, repeats and
+    self-links do not matter, and links with a NULL end are ignored.  Returns
+    ``node`` and ``component`` for every node that has a link to another.
+
+    Every round first ties each node's larger neighbours to the smallest node
+    known to it, then its smaller neighbours likewise, until the links are
+    stars around the smallest nodes.  The number of rounds grows with the
+    logarithm of the longest chain, not with its length, and the links never
+    grow in number.  Rounds go on until nothing changes.
+    """
+    a, b = (F.col(c) for c in links.columns)
+    stars = materialize(
+        links.where(a != b)
+        .select(F.greatest(a, b).alias("node"), F.least(a, b).alias("near")).distinct())
+    before = None
+    while (now := _fingerprint(stars)) != before:
+        before = now
+        both = stars.union(stars.select("near", "node"))
+        smallest = both.groupBy("node").agg(F.min("near").alias("low"))
+        outward = (both.where("near > node").join(smallest, "node")
+                   .select(F.col("near").alias("node"), F.least("node", "low").alias("near"))
+                   .distinct())
+        smallest = outward.groupBy("node").agg(F.min("near").alias("low"))
+        inward = (outward.join(smallest, "node").where(F.col("near") != F.col("low"))
+                  .select(F.col("near").alias("node"), F.col("low").alias("near")))
+        stars = materialize(inward.union(smallest).distinct())
+    return (stars.union(stars.select("near", "near").distinct())
+            .toDF("node", "component"))
+
+
+def _fingerprint(links: DataFrame) -> tuple:
+    return tuple(links.agg(F.count("*"), F.bit_xor(F.xxhash64(*links.columns))).first())
+
+
+def co_location_components(location: DataFrame) -> DataFrame:
     """Connected components of positions, two positions joined when one
     business was stored at both; each named by its smallest position.
 
-    Minimum-label propagation over the business/position graph: every round a
-    business takes the smallest label among its positions (one aggregation
-    by business) and every position the smallest label among its businesses
-    (one aggregation by position, combined map-side however many businesses
-    share an address).  Rounds repeat until no label changes; each round's
-    labels are materialized so lineage stays one round long.
+    Every business ties its positions to its smallest one, so a business with
+    many positions adds one link per position rather than one per pair.
     """
-    edges = materialize(location.select(
+    stored = materialize(location.select(
         "opendata_id", F.struct("latitude", "longitude").alias("node")).distinct())
-    labels = materialize(edges.select("node").distinct().withColumn("label", F.col("node")))
-    for _ in range(max_rounds):
-        per_business = (edges.join(labels, "node")
-                        .groupBy("opendata_id").agg(F.min("label").alias("label")))
-        proposed = (edges.join(per_business, "opendata_id")
-                    .groupBy("node").agg(F.min("label").alias("proposed")))
-        updated = materialize(
-            labels.join(proposed, "node", "left")
-            .select("node", F.least("label", F.coalesce("proposed", "label")).alias("label"),
-                    (F.col("proposed") < F.col("label")).alias("changed")))
-        changed = updated.filter("changed").limit(1).count()
-        labels = updated.select("node", "label")
-        if changed == 0:
-            break
-    occupancy = edges.groupBy("node").agg(F.countDistinct("opendata_id").alias("businesses"))
-    return (labels.join(occupancy, "node")
+    lowest = stored.groupBy("opendata_id").agg(F.min("node").alias("near"))
+    linked = connected_components(stored.join(lowest, "opendata_id").select("node", "near"))
+    occupancy = stored.groupBy("node").agg(F.countDistinct("opendata_id").alias("businesses"))
+    component = F.coalesce("component", "node")
+    return (occupancy.join(linked, "node", "left")
             .select(F.col("node.latitude").alias("latitude"),
                     F.col("node.longitude").alias("longitude"),
-                    F.col("label.latitude").alias("component_latitude"),
-                    F.col("label.longitude").alias("component_longitude"),
+                    component["latitude"].alias("component_latitude"),
+                    component["longitude"].alias("component_longitude"),
                     "businesses"))

@@ -34,7 +34,7 @@ class RegisterBuild:
         """Build from the ``extract_files`` and ``extract_rows`` tables of a folder.
 
         With ``materialize_obs`` the cleaned observations are computed once
-        (checkpointed) and shared by every table derived from them; turn it
+        and shared by every table derived from them; turn it
         off for a job that reads them only once.
         """
         return cls(extracts.read_extract_files(spark, data_dir),
@@ -70,13 +70,12 @@ class RegisterBuild:
     def obs(self) -> DataFrame:
         """Cleaned observations, one per business and period.
 
-        Hash-partitioned by business id.  Without materializing, the business
-        table and the fold reuse that shuffle within one plan; materialized,
-        every table derived here reads the checkpoint instead of cleaning the
-        raw lines again.  After de-duplication an id has at most one row per
-        month, so this partitioning cannot be skewed.
+        Materialized, every table derived here reads the stored columns it
+        needs instead of cleaning the raw lines again.  After de-duplication
+        an id has at most one row per month, so grouping by id cannot be
+        skewed.
         """
-        obs = self._split[0].repartition("opendata_id")
+        obs = self._split[0]
         return materialize(obs) if self.materialize_obs else obs
 
     @property

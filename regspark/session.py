@@ -4,7 +4,7 @@ from __future__ import annotations
 
 import uuid
 
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrame, SparkSession
 
 # Settings every job relies on.  Periods and arrival dates are calendar dates
 # in UTC, so the session time zone is pinned; adaptive execution re-plans joins
@@ -69,18 +69,18 @@ def fresh_work_dir(spark: SparkSession, purpose: str) -> str:
     return f"{checkpoint_root(spark)}/{purpose}-{uuid.uuid4().hex[:12]}"
 
 
-def materialize(df):
+def materialize(df: DataFrame, partition_by: str | None = None) -> DataFrame:
     """Compute a DataFrame that several later plans read, once.
 
-    With a checkpoint directory (the shared folder of ``spark.checkpoint.dir``)
-    the rows are written there and the lineage is cut, so a lost executor
-    costs a re-read rather than a recomputation from the raw extracts.
-    Without one (an ad-hoc local session) the rows are persisted in memory
-    and on disk instead.
+    The rows are written as Parquet to a fresh folder of the shared work
+    folder and read back, which cuts the lineage: a lost executor costs a
+    re-read rather than a recomputation, and later plans read only the columns
+    they use.  ``partition_by`` names a column to write one sub-folder per
+    value for.  The folder is removed when the session's JVM ends.
     """
-    from pyspark import StorageLevel
-
-    sc = df.sparkSession.sparkContext
-    if sc.getCheckpointDir():
-        return df.checkpoint(eager=True)
-    return df.persist(StorageLevel.MEMORY_AND_DISK)
+    spark = df.sparkSession
+    path = fresh_work_dir(spark, "stored")
+    df.write.parquet(path, partitionBy=partition_by)
+    folder = spark.sparkContext._jvm.org.apache.hadoop.fs.Path(path)
+    folder.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()).deleteOnExit(folder)
+    return spark.read.schema(df.schema).parquet(path)
