@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from ..session import materialize
-from . import license_scan, quality_rules, sharding, source_mix, url_filter
+from . import license_scan, ngram_join, quality_rules, sharding, source_mix, substring_dedup, url_filter
 from .words import BLANKS, split_words
 
 #: Rules of the crawl: host, path, verdict.
@@ -83,3 +83,17 @@ def shard_documents(spark: SparkSession, data_dir: str, n_shards: int = 8) -> Da
     key = sharding.record_key(docs, "doc_id")
     grown = placed.withColumn("grown_shard", sharding.rendezvous_shard(key, [1.0] * (n_shards + 1)))
     return sharding.number_slots(grown)
+
+
+def group_similar_documents(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Documents grouped where 3-word shingle sets share 90 % of their union."""
+    return ngram_join.group_similar(read_table(spark, data_dir, "documents"), width=3, percent=90)
+
+
+def remove_repeated_passages(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Words removed from every document as repeats, and a digest of the rest."""
+    left = substring_dedup.remove_repeats(read_table(spark, data_dir, "documents"))
+    removed = F.aggregate("repeats", F.lit(0).cast("long"),
+                          lambda n, r: n + r["last"] - r["first"] + 1)
+    return left.select("doc_id", "n_words", removed.alias("n_removed"),
+                       F.sha2("kept_text", 256).alias("kept_sha256"))

@@ -40,7 +40,7 @@ def weighted_targets(sizes: DataFrame, most: float = 3.0) -> DataFrame:
 
 
 def mix_sources(docs: DataFrame, targets: DataFrame, key: str = "doc_id",
-                rows_per_block: int = 50_000, seed: int = 1) -> DataFrame:
+                rows_per_block: int = 5_000, seed: int = 1) -> DataFrame:
     """Add ``copies``: how often the mix takes each document.
 
     ``docs`` has ``source`` and ``size``; ``targets`` has ``source`` (NULL is a
