@@ -91,7 +91,8 @@ def _compare(texts: DataFrame, chosen: DataFrame, width: int, percent: int) -> D
     tiles = (placed.join(sizes.where("members > 1").drop("members"), ["pool", "tile"])
              .groupBy("doc", "set_id")
              .agg(F.collect_list(F.struct("pool", "tile", "blocks")).alias("tiles")))
-    found = texts.join(tiles, "doc").mapInArrow(
+    # the chosen sets grow with the corpus: never broadcast them
+    found = texts.join(tiles.hint("merge"), "doc").mapInArrow(
         partial(_sets_again, width=width),
         "set_id long, shingles array<long>, tiles array<struct<pool:long,tile:int,blocks:long>>")
     own = F.pmod(F.xxhash64("set_id"), F.col("blocks"))

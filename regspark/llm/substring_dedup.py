@@ -27,6 +27,9 @@ def remove_repeats(docs: DataFrame, min_words: int = 13, key: str = "doc_id",
     take none from others.  Rows that repeat a key count as one document and
     should have one text.
 
+    Exact copies of an earlier text are found first, by 128 bits of hash, and
+    skip the extension.
+
     1. Seeds: every run of ``min_words`` words picks the smallest hash of the
        five-word runs in it, so equal runs pick equal anchors.  Anchors that
        two documents share are the seeds.
@@ -47,18 +50,32 @@ def remove_repeats(docs: DataFrame, min_words: int = 13, key: str = "doc_id",
     seeds = (anchors.withColumn("shared", F.col("shared")
                                 | (F.min("doc").over(same) != F.max("doc").over(same)))
              .where("shared").groupBy("doc").agg(F.collect_list("at").alias("places")))
-    runs = texts.join(seeds, "doc").select("doc", "text", "places").mapInArrow(
-        partial(_extend, min_words=min_words),
-        f"doc {kind}, at int, run long, more int, earlier boolean")
+    copies = _later_copies(texts)
+    runs = (texts.join(seeds.join(copies, "doc", "left_anti"), "doc")
+            .select("doc", "text", "places").mapInArrow(
+                partial(_extend, min_words=min_words),
+                f"doc {kind}, at int, times int, run long, more int, earlier boolean"))
     first = F.min("doc").over(Window.partitionBy("run", "more"))
     repeated = (runs.withColumn("earlier", F.col("earlier") | (first < F.col("doc")))
-                .where("earlier").groupBy("doc").agg(F.collect_list("at").alias("places")))
-    return texts.join(repeated, "doc", "left").select("doc", "text", "places").mapInArrow(
+                .where("earlier").select("doc", "at", "times"))
+    everywhere = copies.select("doc", F.lit(0).alias("at"), F.lit(2 ** 31 - 1).alias("times"))
+    places = (repeated.union(everywhere).groupBy("doc")
+              .agg(F.collect_list(F.struct("at", "times")).alias("places")))
+    return texts.join(places, "doc", "left").select("doc", "text", "places").mapInArrow(
         partial(_remove, min_words=min_words),
         f"doc {kind}, n_words long, repeats array<struct<first:long,last:long>>, kept_text string"
     ).withColumnRenamed("doc", key)
 
 
+def _later_copies(texts: DataFrame) -> DataFrame:
+    """Keys of the rows whose whole text a smaller key has."""
+    digests = texts.where("doc is not null").select(
+        "doc", F.xxhash64("text").alias("digest"), F.xxhash64(F.lit(1), "text").alias("other"))
+    firsts = digests.groupBy("digest", "other").agg(F.min("doc").alias("first"))
+    return (digests.join(firsts, ["digest", "other"]).where("first < doc")
+            .select("doc").distinct())
+
+
 def _texts(batch: pa.RecordBatch) -> list[bytes]:
     return [t.as_py() or b"" for t in batch["text"].cast(pa.binary())]
 
@@ -124,11 +141,21 @@ def _extend(batches: Iterator[pa.RecordBatch], min_words: int) -> Iterator[pa.Re
         ranks = _ranks(batch)[row] if len(row) else row
         low, _ = _settle(run ^ more.astype(np.uint64), ranks)
         earlier = low < ranks
-        run = np.where(earlier, mix(run ^ mix(starts.astype(np.uint64))), run)
+        # neighbouring starts that are settled go on as one row, which needs no hash
+        known = starts[earlier]
+        begins = np.flatnonzero(np.diff(known, prepend=-2) != 1)
+        times = np.diff(begins, append=len(known))
+        known = known[begins]
+        at = np.concatenate([known, starts[~earlier]])
+        row = np.concatenate([row[earlier][begins], row[~earlier]])
+        n_open = len(at) - len(known)
         yield pa.RecordBatch.from_arrays(
-            [batch["doc"].take(pa.array(row)), pa.array((starts - bounds[row]).astype(np.int32)),
-             pa.array(run.view(np.int64)), pa.array(more), pa.array(earlier)],
-            ["doc", "at", "run", "more", "earlier"])
+            [batch["doc"].take(pa.array(row)), pa.array((at - bounds[row]).astype(np.int32)),
+             pa.array(np.concatenate([times, np.ones(n_open, int)]).astype(np.int32)),
+             pa.array(np.concatenate([known, run[~earlier].view(np.int64)])),
+             pa.array(np.concatenate([np.full(len(known), -1, np.int32), more[~earlier]])),
+             pa.array(np.arange(len(at)) < len(known))],
+            ["doc", "at", "times", "run", "more", "earlier"])
 
 
 def _remove(batches: Iterator[pa.RecordBatch], min_words: int) -> Iterator[pa.RecordBatch]:
@@ -142,10 +169,13 @@ def _remove(batches: Iterator[pa.RecordBatch], min_words: int) -> Iterator[pa.Re
                 spans.append([])
                 kept.append(b" ".join(words))
                 continue
-            starts = places.values.to_numpy()
+            ranges = places.values
+            starts = ranges.field("at").to_numpy()
+            ends = np.minimum(starts + ranges.field("times").to_numpy().astype(np.int64),
+                              len(words) - min_words + 1)
             depth = np.zeros(len(words) + 1, np.int64)
-            np.add.at(depth, starts, 1)
-            np.add.at(depth, starts + min_words, -1)
+            np.add.at(depth, starts[ends > starts], 1)
+            np.add.at(depth, ends[ends > starts] + min_words - 1, -1)
             gone = np.concatenate([[False], np.cumsum(depth)[:-1] > 0, [False]])
             edges = np.flatnonzero(gone[1:] != gone[:-1])
             spans.append([{"first": a, "last": b - 1} for a, b in zip(edges[::2], edges[1::2])])
