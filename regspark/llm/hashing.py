@@ -2,10 +2,14 @@
 
 from __future__ import annotations
 
+from collections.abc import Iterator
 from functools import lru_cache
 
 import numpy as np
+import pyarrow as pa
+import pyarrow.compute as pc
 
+BATCH_TEXT = 12 << 20  # bytes of text that a task works on at a time
 PIECE = 1 << 21  # bytes hashed at a time
 _BASE = 0x9E3779B97F4A7C15
 _IS_BLANK = np.zeros(256, bool)
@@ -35,6 +39,16 @@ def _powers(n: int) -> tuple[np.ndarray, np.ndarray]:
     return both[0], both[1]
 
 
+def by_text_size(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """Cut batches so that each has about ``BATCH_TEXT`` bytes in column ``text``, or one row."""
+    for batch in batches:
+        sizes = pc.fill_null(pc.binary_length(batch["text"]), 0).to_numpy(zero_copy_only=False)
+        part = np.cumsum(sizes, dtype=np.int64) // BATCH_TEXT
+        cuts = [0, *np.flatnonzero(np.diff(part)) + 1, len(part)]
+        for start, end in zip(cuts[:-1], cuts[1:]):
+            yield batch.slice(start, end - start)
+
+
 def hash_words(texts: list[bytes], lower: bool = False) -> tuple[np.ndarray, np.ndarray]:
     """Hashes of all words, and where each text's words start (one end more).
 

@@ -14,7 +14,7 @@ from pyspark.sql import functions as F
 
 from ..operators.components import connected_components
 from ..session import materialize
-from .hashing import hash_runs, hash_words, mix
+from .hashing import by_text_size, hash_runs, hash_words, mix
 
 GROWTH = 1.5  # sizes in a band differ by less than this factor
 REMEMBERED_KEYS = 1_000_000
@@ -122,7 +122,7 @@ def _describe(batches: Iterator[pa.RecordBatch], width: int, percent: int
               ) -> Iterator[pa.RecordBatch]:
     seen: set[int] = set()
     owners: dict[int, int] = {}
-    for batch in batches:
+    for batch in by_text_size(batches):
         rows = []
         for shingles in _shingle_sets(batch, width):
             set_id, parts, near = _set_id(shingles) if len(shingles) else None, [], set()
@@ -187,7 +187,7 @@ def part_keys(shingles: np.ndarray, percent: int) -> np.ndarray:
 
 def _sets_again(batches: Iterator[pa.RecordBatch], width: int) -> Iterator[pa.RecordBatch]:
     """Shingles of the chosen texts; a repeated key's other texts are left out."""
-    for batch in batches:
+    for batch in by_text_size(batches):
         rows = [(i, s.view(np.int64)) for i, (s, wanted) in enumerate(
             zip(_shingle_sets(batch, width), batch["set_id"].to_pylist()))
             if len(s) and _set_id(s) == wanted]

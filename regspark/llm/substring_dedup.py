@@ -10,7 +10,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from .hashing import hash_runs, hash_words, mix
+from .hashing import by_text_size, hash_runs, hash_words, mix
 
 SEED_WORDS = 5
 
@@ -43,7 +43,11 @@ def remove_repeats(docs: DataFrame, min_words: int = 13, key: str = "doc_id",
     """
     texts = docs.select(F.col(key).alias("doc"), F.col(text).cast("string").alias("text"))
     kind = dict(texts.dtypes)["doc"]
-    anchors = texts.where("doc is not null").mapInArrow(
+    nameless = texts.where("doc is null").withColumn(
+        "places", F.lit(None).cast("array<struct<at:int,times:int>>"))
+    # filtered alike for both joins, so that one shuffle serves them
+    texts = texts.where("doc is not null")
+    anchors = texts.mapInArrow(
         partial(_anchors, min_words=min_words),
         f"doc {kind}, at int, anchor long, shared boolean")
     same = Window.partitionBy("anchor")
@@ -61,15 +65,17 @@ def remove_repeats(docs: DataFrame, min_words: int = 13, key: str = "doc_id",
     everywhere = copies.select("doc", F.lit(0).alias("at"), F.lit(2 ** 31 - 1).alias("times"))
     places = (repeated.union(everywhere).groupBy("doc")
               .agg(F.collect_list(F.struct("at", "times")).alias("places")))
-    return texts.join(places, "doc", "left").select("doc", "text", "places").mapInArrow(
-        partial(_remove, min_words=min_words),
-        f"doc {kind}, n_words long, repeats array<struct<first:long,last:long>>, kept_text string"
-    ).withColumnRenamed("doc", key)
+    placed = texts.join(places, "doc", "left").select("doc", "text", "places")
+    schema = (f"doc {kind}, n_words long, repeats array<struct<first:long,last:long>>, "
+              "kept_text string")
+    remove = partial(_remove, min_words=min_words)
+    return (placed.mapInArrow(remove, schema).union(nameless.mapInArrow(remove, schema))
+            .withColumnRenamed("doc", key))
 
 
 def _later_copies(texts: DataFrame) -> DataFrame:
     """Keys of the rows whose whole text a smaller key has."""
-    digests = texts.where("doc is not null").select(
+    digests = texts.select(
         "doc", F.xxhash64("text").alias("digest"), F.xxhash64(F.lit(1), "text").alias("other"))
     firsts = digests.groupBy("digest", "other").agg(F.min("doc").alias("first"))
     return (digests.join(firsts, ["digest", "other"]).where("first < doc")
@@ -110,7 +116,7 @@ def _ranks(batch: pa.RecordBatch) -> np.ndarray:
 
 
 def _anchors(batches: Iterator[pa.RecordBatch], min_words: int) -> Iterator[pa.RecordBatch]:
-    for batch in batches:
+    for batch in by_text_size(batches):
         words, bounds = hash_words(_texts(batch))
         _, place, anchor = _picked(words, bounds, min_words)
         place, once = np.unique(place, return_index=True)
@@ -127,7 +133,7 @@ def _anchors(batches: Iterator[pa.RecordBatch], min_words: int) -> Iterator[pa.R
 
 
 def _extend(batches: Iterator[pa.RecordBatch], min_words: int) -> Iterator[pa.RecordBatch]:
-    for batch in batches:
+    for batch in by_text_size(batches):
         words, bounds = hash_words(_texts(batch))
         places = batch["places"]
         seeded = np.zeros(len(words) + 1, bool)
@@ -160,7 +166,7 @@ def _extend(batches: Iterator[pa.RecordBatch], min_words: int) -> Iterator[pa.Re
 
 def _remove(batches: Iterator[pa.RecordBatch], min_words: int) -> Iterator[pa.RecordBatch]:
     spans_type = pa.list_(pa.struct([("first", pa.int64()), ("last", pa.int64())]))
-    for batch in batches:
+    for batch in by_text_size(batches):
         counts, spans, kept = [], [], []
         for text, places in zip(_texts(batch), batch["places"]):
             words = text.split()  # bytes split at exactly the six ASCII blanks
