@@ -44,11 +44,13 @@ def group_similar(docs: DataFrame, width: int = 5, percent: int = 80, key: str =
        link per member.  Large tiles are split into blocks that meet in pairs.
     """
     texts = docs.select(F.col(key).alias("doc"), F.col(text).cast("string").alias("text"))
-    sets = materialize(texts.mapInArrow(
+    described = texts.mapInArrow(
         partial(_describe, width=width, percent=percent),
         f"doc {dict(texts.dtypes)['doc']}, n_shingles long, set_id long, parts array<long>, "
-        "near array<long>"))
-    candidates = connected_components(_sharing_a_part(sets))
+        "near array<long>")
+    # the parts are many and needed once: shuffle them as they come instead of storing them
+    candidates = connected_components(_sharing_a_part(described))
+    sets = materialize(described.select("doc", "n_shingles", "set_id"))
     known = sets.where("doc is not null and n_shingles > 0").groupBy("set_id").agg(
         F.min("doc").alias("doc"), F.first("n_shingles").alias("n_shingles"))
     chosen = (known.join(candidates, F.col("set_id") == F.col("node"))
@@ -72,10 +74,16 @@ def _sharing_a_part(sets: DataFrame) -> DataFrame:
     Tasks have linked their own sets already and pass each part on once, so a
     part that very many sets share comes from every task only once.
     """
-    parts = sets.select(F.explode("parts").alias("part"), "set_id")
+    # links that a task has found go along as parts of their own
+    rows = sets.select("set_id", F.explode(F.concat(
+        F.transform("parts", lambda p: F.struct(p.alias("part"), F.lit(None).cast("long")
+                                                .alias("near"))),
+        F.transform("near", lambda n: F.struct(F.xxhash64(F.col("set_id"), n).alias("part"),
+                                               n.alias("near"))))).alias("row"))
+    rows = rows.select("set_id", "row.*")
     first = F.min("set_id").over(Window.partitionBy("part"))
-    across = parts.select("set_id", first.alias("near")).where("set_id != near")
-    return across.union(sets.select("set_id", F.explode("near")))
+    return (rows.select("set_id", F.coalesce("near", first).alias("near"))
+            .where("set_id != near"))
 
 
 def _compare(texts: DataFrame, chosen: DataFrame, width: int, percent: int) -> DataFrame:
@@ -101,8 +109,12 @@ def _compare(texts: DataFrame, chosen: DataFrame, width: int, percent: int) -> D
                .withColumn("other", F.explode(F.sequence(F.lit(0), F.col("blocks") - 1)))
                .select("set_id", "shingles", "pool", "tile",
                        F.least("own", "other").alias("low"), F.greatest("own", "other").alias("high")))
+
+    def link(tile: pd.DataFrame) -> pd.DataFrame:
+        return _link_tile(tile, percent)
+
     return meeting.groupBy("pool", "tile", "low", "high").applyInPandas(
-        partial(_link_tile, percent=percent), "set_id long, near long")
+        link, "set_id long, near long")
 
 
 def _shingle_sets(batch: pa.RecordBatch, width: int) -> Iterator[np.ndarray]:

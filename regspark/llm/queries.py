@@ -6,7 +6,8 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from ..session import materialize
-from . import license_scan, ngram_join, quality_rules, sharding, source_mix, substring_dedup, url_filter
+from . import (decontaminate, license_scan, line_dedup, ngram_join, quality_rules, sharding,
+               source_mix, substring_dedup, url_filter)
 from .words import BLANKS, split_words
 
 #: Rules of the crawl: host, path, verdict.
@@ -97,3 +98,14 @@ def remove_repeated_passages(spark: SparkSession, data_dir: str) -> DataFrame:
                           lambda n, r: n + r["last"] - r["first"] + 1)
     return left.select("doc_id", "n_words", removed.alias("n_removed"),
                        F.sha2("kept_text", 256).alias("kept_sha256"))
+
+
+def find_benchmark_items(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Documents that hold a benchmark item, with the share of it they hold."""
+    return decontaminate.find_contained(read_table(spark, data_dir, "documents"),
+                                        read_table(spark, data_dir, "benchmark"))
+
+
+def find_repeated_document_lines(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Lines of every document that repeat a line elsewhere or higher up."""
+    return line_dedup.find_repeated_lines(read_table(spark, data_dir, "documents"))
