@@ -19,15 +19,13 @@ def connected_components(links: DataFrame) -> DataFrame:
     known to it, then its smaller neighbours likewise, until the links are
     stars around the smallest nodes.  The number of rounds grows with the
     logarithm of the longest chain, not with its length, and the links never
-    grow in number.  Rounds go on until nothing changes.
+    grow in number.  Rounds go on until only stars are left.
     """
     a, b = (F.col(c) for c in links.columns)
     stars = materialize(
         links.where(a != b)
         .select(F.greatest(a, b).alias("node"), F.least(a, b).alias("near")).distinct())
-    before = None
-    while (now := _fingerprint(stars)) != before:
-        before = now
+    while not _are_stars(stars):
         both = stars.union(stars.select("near", "node"))
         smallest = both.groupBy("node").agg(F.min("near").alias("low"))
         outward = (both.where("near > node").join(smallest, "node")
@@ -41,8 +39,12 @@ def connected_components(links: DataFrame) -> DataFrame:
             .toDF("node", "component"))
 
 
-def _fingerprint(links: DataFrame) -> tuple:
-    return tuple(links.agg(F.count("*"), F.bit_xor(F.xxhash64(*links.columns))).first())
+def _are_stars(links: DataFrame) -> bool:
+    """Whether every node is tied to one smaller node, which has no tie itself."""
+    ends = links.select("node", F.lit(1).alias("ties")).union(links.select("near", F.lit(0)))
+    centre_or_leaf = ends.groupBy("node").agg(F.sum("ties").alias("ties"),
+                                              F.min("ties").alias("least"))
+    return centre_or_leaf.where("ties > 1 or ties = 1 and least = 0").isEmpty()
 
 
 def co_location_components(location: DataFrame) -> DataFrame:

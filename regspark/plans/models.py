@@ -27,25 +27,25 @@ def _month_index(c):
 def exit_features(obs: DataFrame, snapshots: DataFrame) -> DataFrame:
     """One row per (business, month observed) with features and the label.
 
-    ``exited`` is 1 when the business has no observation in the next
-    calendar month, NULL for the last month with data (unknown yet).
+    ``exited`` is 1 when the business is never observed again and 0 when it is,
+    also after a gap.  It is NULL where the next calendar month has no data at
+    all, as then nobody can be seen to stay.
     Features: type, size band, section (codes; section 0 when missing), age (and
     whether it is missing), months since first seen, months observed so far,
     and whether the month follows a gap.
     """
     w = Window.partitionBy("opendata_id").orderBy("period")
-    last = obs.agg(F.max("period")).first()[0]
+    followed = obs.select(F.add_months("period", -1).alias("period"),
+                          F.lit(True).alias("followed")).distinct()
     seq = obs.select(
         "opendata_id", "period",
         F.lead("period").over(w).alias("next_period"),
         F.lag("period").over(w).alias("prev_period"),
         F.row_number().over(w).alias("months_seen"))
-    label = (F.when(F.col("period") == F.lit(last), F.lit(None))
-             .when(F.col("next_period") == F.add_months("period", 1), F.lit(0.0))
-             .otherwise(F.lit(1.0)))
+    label = F.when(F.col("followed"), F.col("next_period").isNull().cast("double"))
     rows = snapshots.select("opendata_id", "period", "business_type", "business_age",
                             "employees_range", "branch_top_level_id", "created_on")
-    return (rows.join(seq, ["opendata_id", "period"])
+    return (rows.join(seq, ["opendata_id", "period"]).join(followed, "period", "left")
             .select("opendata_id", "period",
                     F.col("business_type").cast("double").alias("type_code"),
                     F.col("employees_range").cast("double").alias("band_code"),
@@ -190,27 +190,30 @@ def request_districts(lookups: DataFrame, location: DataFrame, session_tz: str =
                     .alias("day"), "bezirk"))
 
 
-def lookup_demand_forecast(requests: DataFrame, horizon_days: int = 28,
-                           history_weeks: int = 8) -> DataFrame:
+def lookup_demand_forecast(requests: DataFrame, horizon_days: int = 28) -> DataFrame:
     """Daily requests per district for the ``horizon_days`` after the log ends.
 
     Seasonal-naive by weekday: the forecast for a day is the district's mean
-    count on the same weekday over the last ``history_weeks`` weeks of the
-    log (days without requests count as zero).
+    count on that weekday over the whole log (days without requests count as
+    zero), so every district that was ever asked for has a forecast.
     """
-    last_day = requests.agg(F.max("day")).first()[0]
-    first_day = last_day - dt.timedelta(days=7 * history_weeks - 1)
-    recent = requests.filter(F.col("day") >= F.lit(first_day))
-    per_weekday = (recent.groupBy("bezirk", F.dayofweek("day").alias("weekday"))
-                   .agg(F.count(F.lit(1)).alias("n"))
-                   .withColumn("mean_per_day", F.col("n") / F.lit(float(history_weeks))))
-    days = F.sequence(F.lit(last_day + dt.timedelta(days=1)),
-                      F.lit(last_day + dt.timedelta(days=horizon_days)))
-    # one row per district and forecast day: the result itself
-    grid = (recent.select("bezirk").distinct()
-            .select("bezirk", F.explode(days).alias("day"))
-            .withColumn("weekday", F.dayofweek("day")))
-    return (grid.join(per_weekday, grid["bezirk"].eqNullSafe(per_weekday["bezirk"])
-                      & (grid["weekday"] == per_weekday["weekday"]), "left")
-            .select(grid["bezirk"], "day",
-                    F.coalesce("mean_per_day", F.lit(0.0)).alias("forecast_lookups")))
+    first_day, last_day = requests.agg(F.min("day"), F.max("day")).first()
+    if last_day is None:
+        return requests.select("bezirk", "day", F.lit(0.0).alias("forecast_lookups"))
+
+    def weekdays(start: dt.date, days: int) -> DataFrame:
+        dates = F.sequence(F.lit(start), F.lit(start + dt.timedelta(days=days - 1)))
+        return requests.sparkSession.range(1).select(F.explode(dates).alias("day")).withColumn(
+            "weekday", F.dayofweek("day"))
+
+    logged = weekdays(first_day, (last_day - first_day).days + 1).groupBy("weekday").agg(
+        F.count("*").alias("n_days"))
+    per_weekday = (requests.groupBy("bezirk", F.dayofweek("day").alias("weekday"))
+                   .agg(F.count("*").alias("n")).join(logged, "weekday")
+                   .groupBy("bezirk").agg(F.map_from_entries(F.collect_list(F.struct(
+                       "weekday", F.col("n") / F.col("n_days")))).alias("means")))
+    ahead = F.sequence(F.lit(last_day + dt.timedelta(days=1)),
+                       F.lit(last_day + dt.timedelta(days=horizon_days)))
+    return (per_weekday.select("bezirk", "means", F.explode(ahead).alias("day"))
+            .select("bezirk", "day", F.coalesce(F.try_element_at("means", F.dayofweek("day")),
+                                                F.lit(0.0)).alias("forecast_lookups")))

@@ -27,11 +27,12 @@ LOOKUPS_SCHEMA = T.StructType([
 
 def parquet_stream(spark: SparkSession, folder: str, schema: T.StructType, pattern: str,
                    files_per_batch: int | None = None) -> DataFrame:
-    """Parquet files matching ``pattern`` in ``folder``, read as they appear."""
-    reader = spark.readStream.schema(schema).option("pathGlobFilter", pattern)
+    """Parquet files, and folders of part files, that match ``pattern`` in
+    ``folder``, read as they appear."""
+    reader = spark.readStream.schema(schema)
     if files_per_batch:
         reader = reader.option("maxFilesPerTrigger", str(files_per_batch))
-    return reader.parquet(folder)
+    return reader.parquet(f"{folder.rstrip('/')}/{pattern}")
 
 
 def run_to_end(writer) -> None:

@@ -57,3 +57,13 @@ def test_request_counts_include_late_rows(spark, data_root, tmp_path):
     batch = hourly_counts(extracts.read_table(spark, data_dir, "location_lookups"))
     assert collect(result, None) == collect(batch, None)
     assert result.agg(F.sum("requests")).first()[0] == table.num_rows
+
+
+def test_stream_reads_a_folder_of_part_files(spark, data_root, tmp_path):
+    data_dir = f"{data_root}/sf0.001"
+    requests = extracts.read_table(spark, data_dir, "location_lookups")
+    requests.repartition(3).write.parquet(str(tmp_path / "in" / "location_lookups.parquet"))
+    found = lookup_counts_stream(spark, str(tmp_path / "in"), str(tmp_path / "out"),
+                                 str(tmp_path / "ckpt"), pattern="location_lookups.parquet")
+    expected = hourly_counts(requests)
+    assert collect(found, None) == collect(expected.select(*found.columns), None)
