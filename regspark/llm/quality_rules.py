@@ -5,6 +5,7 @@ from __future__ import annotations
 import os
 from collections.abc import Iterator
 from functools import partial
+from itertools import chain
 
 import numpy as np
 import pyarrow as pa
@@ -12,6 +13,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from ..session import materialize
+from .hashing import by_text_size
 
 MEASURES = ("n_words long, word_chars long, n_symbols long, n_dup_lines long, "
             "n_repeat_words long, n_tokens long, chars_per_token double, "
@@ -91,17 +93,20 @@ class _Vocabulary:
         self.ends = np.zeros(1, np.int64)
         self.tokens = np.zeros(0, np.int32)
 
-    def number(self, words: list[bytes]) -> np.ndarray:
-        """A number for every word, valid until the next call."""
+    def learn(self, texts: list[list[bytes]]) -> None:
+        """Tokenize the words of the texts that aren't known yet, all at once."""
         if len(self.numbers) > REMEMBERED_WORDS:
             self._forget()
-        new = [w for w in dict.fromkeys(words) if w not in self.numbers]
+        new = list({w for words in texts for w in words}.difference(self.numbers))
         if new:
             encoded = self.model.encode([w.decode("utf-8", "replace") for w in new], num_threads=1)
             self.numbers |= zip(new, range(len(self.numbers), len(self.numbers) + len(new)))
-            ends = self.ends[-1] + np.cumsum([len(e) for e in encoded])
-            self.ends = np.concatenate([self.ends, ends])
-            self.tokens = np.concatenate([self.tokens, *(np.array(e, np.int32) for e in encoded)])
+            sizes = np.fromiter(map(len, encoded), np.int64, len(new))
+            tokens = np.fromiter(chain.from_iterable(encoded), np.int32, sizes.sum())
+            self.ends = np.concatenate([self.ends, self.ends[-1] + np.cumsum(sizes)])
+            self.tokens = np.concatenate([self.tokens, tokens])
+
+    def number(self, words: list[bytes]) -> np.ndarray:
         return np.fromiter(map(self.numbers.__getitem__, words), np.int64, len(words))
 
     def tokens_of(self, numbers: np.ndarray) -> np.ndarray:
@@ -128,9 +133,11 @@ def repeated_words(numbers: np.ndarray, width: int = 5) -> int:
 
 def _measure(batches: Iterator[pa.RecordBatch], tokenizer: str) -> Iterator[pa.RecordBatch]:
     vocabulary = _Vocabulary(tokenizer)
-    for batch in batches:
-        texts = batch.column(batch.num_columns - 1).cast(pa.binary())
-        rows = [_measure_text(t.as_py() or b"", vocabulary) for t in texts]
+    for batch in by_text_size(batches, "measured_text"):
+        texts = [t.as_py() or b"" for t in batch["measured_text"].cast(pa.binary())]
+        words = [t.split() for t in texts]  # bytes split at exactly the six ASCII blanks
+        vocabulary.learn(words)
+        rows = [_measure_text(t, w, vocabulary) for t, w in zip(texts, words)]
         measures = [pa.array(values) for values in zip(*rows)]
         kinds = [pa.int64()] * 6 + [pa.float64()] * 3
         names = [m.split()[0] for m in MEASURES.split(", ")]
@@ -139,8 +146,7 @@ def _measure(batches: Iterator[pa.RecordBatch], tokenizer: str) -> Iterator[pa.R
             [*batch.schema.names[:-1], *names])
 
 
-def _measure_text(text: bytes, vocabulary: _Vocabulary) -> tuple:
-    words = text.split()  # bytes split at exactly the six ASCII blanks
+def _measure_text(text: bytes, words: list[bytes], vocabulary: _Vocabulary) -> tuple:
     if not words:
         return 0, 0, len(text) - len(text.translate(None, SYMBOLS)), 0, 0, 0, None, None, None
     letters = text.translate(None, BLANKS)
