@@ -32,7 +32,8 @@ def parquet_stream(spark: SparkSession, folder: str, schema: T.StructType, patte
     reader = spark.readStream.schema(schema)
     if files_per_batch:
         reader = reader.option("maxFilesPerTrigger", str(files_per_batch))
-    return reader.parquet(f"{folder.rstrip('/')}/{pattern}")
+    # braces make any name a glob; a plain path would have to be a folder
+    return reader.parquet(f"{folder.rstrip('/')}/{{{pattern}}}")
 
 
 def run_to_end(writer) -> None:
