@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 
 from ..operators.components import connected_components
 from ..session import materialize
-from .words import NON_ALPHANUMERIC, split_words
+from .words import NON_ALPHANUMERIC, explode_grams, gram_hash, split_words
 
 LANES = 21  # bits of a hash that lie in one third of a counter
 EVERY_THIRD = 1 | 1 << LANES | 1 << 2 * LANES
@@ -29,36 +29,39 @@ def find_repeated_lines(docs: DataFrame, percent: int = 80, max_bits: int = 16,
     listed.  Lines without words are never listed.  A NULL text has no lines;
     rows without a key keep all lines.  Rows that repeat a key should have one text.
 
-    1. Equal lines become one node, however often they occur.
-    2. Every line has a SimHash of its words.  Lines that agree in two of five
-       blocks of it and differ in at most ``max_bits`` bits are candidates.
-       Edits of more than a few words can put a pair out of reach.
+    1. Equal lines become one node, however often they occur.  From here on only
+       the nodes' texts are read, not the documents.
+    2. Every node has a SimHash of its words and of its pairs of neighbouring
+       words.  With words alone, frequent words make unrelated lines look alike.
+       Lines that agree in two of five blocks of it and differ in at most
+       ``max_bits`` bits are candidates.  Edits of more than a few words can put
+       a pair out of reach.
     3. Each line is first compared with the first line of its blocks only.  Then
        the pairs that these links have not connected are compared, so a large
        group of variants costs a link per line and not one per pair.
     """
     texts = docs.select(F.col(key).alias("doc"), F.col(text).alias("text"))
-    lines = materialize(_fingerprints(_lines(texts)))
+    lines = _lines(texts)
     nodes = materialize(lines.groupBy("node").agg(
-        F.first("simhash").alias("simhash"), F.min(F.struct("doc", "line")).alias("first"),
-        F.count("*").alias("times")))
-    blocks = materialize(_blocks(nodes))
+        F.min(F.struct("doc", "line")).alias("first"), F.count("*").alias("times"),
+        F.first("words").alias("words")))
+    blocks = materialize(_blocks(_fingerprints(nodes)))
     leader = F.min(F.struct("node", "simhash")).over(Window.partitionBy("block"))
     led = (blocks.withColumn("leader", leader).where(
         (F.col("leader.node") != F.col("node"))
         & _close(F.col("simhash"), F.col("leader.simhash"), max_bits))
         .select(F.col("leader.node").alias("a"), F.col("node").alias("b")).distinct())
-    links = materialize(_verify(texts, nodes, led, percent))
+    links = materialize(_verify(nodes, led, percent))
     groups = connected_components(links)
-    links = links.union(_verify(texts, nodes, _still_apart(blocks, groups, max_bits), percent))
+    links = links.union(_verify(nodes, _still_apart(blocks, groups, max_bits), percent))
     groups = connected_components(links)
-    grouped = (nodes.join(groups, "node", "left")
+    grouped = (nodes.drop("words").join(groups, "node", "left")
                .withColumn("component", F.coalesce("component", "node")))
     kept = grouped.groupBy("component").agg(F.min("first").alias("kept"),
                                             F.sum("times").alias("times"))
     repeated = (grouped.select("node", "component").join(kept.where("times > 1"), "component")
                 .select("node", "kept"))
-    listed = (lines.join(repeated, "node").where(F.struct("doc", "line") != F.col("kept"))
+    listed = (lines.drop("words").join(repeated, "node").where(F.struct("doc", "line") != F.col("kept"))
               .groupBy("doc").agg(F.array_sort(F.collect_set("line")).alias("repeated_lines")))
     counts = texts.select("doc", F.coalesce(F.size(F.split("text", "\n")), F.lit(0))
                           .alias("n_lines"))
@@ -74,29 +77,36 @@ def drop_lines(text: Column, repeated_lines: Column) -> Column:
 
 
 def _lines(texts: DataFrame) -> DataFrame:
+    """Every line with words, and its node: the hash of the words."""
+    words = split_words(F.lower("raw"), NON_ALPHANUMERIC)
     return (texts.where("doc is not null")
             .select("doc", F.posexplode(F.split("text", "\n")).alias("line", "raw"))
-            .select("doc", "line", split_words(F.lower("raw"), NON_ALPHANUMERIC).alias("words")))
+            .select("doc", "line", F.array_join(words, " ").alias("words")).where("words != ''")
+            .select("doc", "line", F.xxhash64("words").alias("node"), "words"))
 
 
-def _fingerprints(lines: DataFrame) -> DataFrame:
-    """Node (hash of the words) and SimHash of every line with words.
+def _fingerprints(nodes: DataFrame) -> DataFrame:
+    """SimHash of every node's words and pairs of neighbouring words.
 
-    A hash's bits are added up in counters of 21 bits, three to a number.
+    A hash's bits are added up in counters of 21 bits, three to a number.  The
+    last word has no pair and counts twice.
     """
-    hashes = lines.select("doc", "line", F.xxhash64("words").alias("node"),
-                          F.explode("words").alias("word"))
-    hashes = hashes.select("doc", "line", "node", F.xxhash64("word").alias("bits"))
-    counted = hashes.groupBy("doc", "line", "node").agg(F.count("*").alias("n"), *(
-        F.sum(F.shiftrightunsigned("bits", i).bitwiseAND(F.lit(EVERY_THIRD))).alias(f"c{i}")
-        for i in range(LANES)))
+    words = explode_grams(nodes.select("node", F.split("words", " ").alias("words")), "words", 1)
+    hashes = words.select("node", gram_hash("words", 1).alias("word"),
+                          gram_hash("words", 2).alias("pair"))
+
+    def ones(bits: str, i: int) -> Column:
+        return F.shiftrightunsigned(bits, i).bitwiseAND(F.lit(EVERY_THIRD))
+
+    counted = hashes.groupBy("node").agg(F.count("*").alias("n"), *(
+        F.sum(ones("word", i) + ones("pair", i)).alias(f"c{i}") for i in range(LANES)))
     simhash = F.lit(0).cast("long")
     for i in range(LANES):
         for third in range(3):
             count = F.shiftright(f"c{i}", third * LANES).bitwiseAND(F.lit((1 << LANES) - 1))
-            simhash = simhash + F.when(2 * count > F.col("n"), F.lit(1 << (i + third * LANES))
+            simhash = simhash + F.when(count > F.col("n"), F.lit(1 << (i + third * LANES))
                                        ).otherwise(F.lit(0))
-    return counted.select("doc", "line", "node", simhash.alias("simhash"))
+    return counted.select("node", simhash.alias("simhash"))
 
 
 def _blocks(nodes: DataFrame) -> DataFrame:
@@ -128,20 +138,10 @@ def _still_apart(blocks: DataFrame, groups: DataFrame, max_bits: int) -> DataFra
         .select(F.col("node").alias("a"), "b").distinct())
 
 
-def _verify(texts: DataFrame, nodes: DataFrame, pairs: DataFrame, percent: int) -> DataFrame:
+def _verify(nodes: DataFrame, pairs: DataFrame, percent: int) -> DataFrame:
     """The pairs whose lines are alike by edit distance."""
-    pairs = materialize(pairs)
-    wanted = pairs.select(F.col("a").alias("node")).union(pairs.select("b")).distinct()
-    places = nodes.join(wanted, "node").select("node", "first.doc", "first.line")
-    # both sides grow with the corpus: never broadcast the places
-    own = places.groupBy("doc").agg(F.collect_set("line").alias("wanted")).hint("merge")
-    read = (texts.join(own, "doc")
-            .select(F.posexplode(F.split("text", "\n")).alias("line", "raw"), "wanted")
-            .where(F.array_contains("wanted", F.col("line")))
-            .select(split_words(F.lower("raw"), NON_ALPHANUMERIC).alias("words"))
-            .select(F.xxhash64("words").alias("node"), F.array_join("words", " ").alias("text")))
-    read = materialize(read.dropDuplicates(["node"]))
-    both = (pairs.join(read.toDF("a", "text_a"), "a").join(read.toDF("b", "text_b"), "b"))
+    read = nodes.select("node", "words")
+    both = pairs.join(read.toDF("a", "text_a"), "a").join(read.toDF("b", "text_b"), "b")
     longer = F.greatest(F.length("text_a"), F.length("text_b"))
     shorter = F.least(F.length("text_a"), F.length("text_b"))
     most = F.floor(longer * (100 - percent) / 100).cast("int")
