@@ -31,11 +31,10 @@ def find_repeated_lines(docs: DataFrame, percent: int = 80, max_bits: int = 16,
 
     1. Equal lines become one node, however often they occur.  From here on only
        the nodes' texts are read, not the documents.
-    2. Every node has a SimHash of its words and of its pairs of neighbouring
-       words.  With words alone, frequent words make unrelated lines look alike.
-       Lines that agree in two of five blocks of it and differ in at most
-       ``max_bits`` bits are candidates.  Edits of more than a few words can put
-       a pair out of reach.
+    2. Every node has a SimHash of its words.  Lines that agree in two of five
+       blocks of it, differ in at most ``max_bits`` bits and have lengths that
+       allow the similarity are candidates.  Edits of more than a few words can
+       put a pair out of reach.
     3. Each line is first compared with the first line of its blocks only.  Then
        the pairs that these links have not connected are compared, so a large
        group of variants costs a link per line and not one per pair.
@@ -45,15 +44,14 @@ def find_repeated_lines(docs: DataFrame, percent: int = 80, max_bits: int = 16,
     nodes = materialize(lines.groupBy("node").agg(
         F.min(F.struct("doc", "line")).alias("first"), F.count("*").alias("times"),
         F.first("words").alias("words")))
-    blocks = materialize(_blocks(_fingerprints(nodes)))
-    leader = F.min(F.struct("node", "simhash")).over(Window.partitionBy("block"))
-    led = (blocks.withColumn("leader", leader).where(
-        (F.col("leader.node") != F.col("node"))
-        & _close(F.col("simhash"), F.col("leader.simhash"), max_bits))
-        .select(F.col("leader.node").alias("a"), F.col("node").alias("b")).distinct())
+    blocks = materialize(_shared_blocks(_fingerprints(nodes)))
+    led = blocks.where((F.col("own.node") != F.col("leader.node"))
+                       & _may_be_alike(F.col("own"), F.col("leader"), percent, max_bits))
+    led = led.select(F.col("leader.node").alias("a"), F.col("own.node").alias("b")).distinct()
     links = materialize(_verify(nodes, led, percent))
     groups = connected_components(links)
-    links = links.union(_verify(nodes, _still_apart(blocks, groups, max_bits), percent))
+    apart = _still_apart(blocks, groups, percent, max_bits)
+    links = links.union(materialize(_verify(nodes, apart, percent)))
     groups = connected_components(links)
     grouped = (nodes.drop("words").join(groups, "node", "left")
                .withColumn("component", F.coalesce("component", "node")))
@@ -61,7 +59,8 @@ def find_repeated_lines(docs: DataFrame, percent: int = 80, max_bits: int = 16,
                                             F.sum("times").alias("times"))
     repeated = (grouped.select("node", "component").join(kept.where("times > 1"), "component")
                 .select("node", "kept"))
-    listed = (lines.drop("words").join(repeated, "node").where(F.struct("doc", "line") != F.col("kept"))
+    listed = (lines.drop("words").join(repeated, "node")
+              .where(F.struct("doc", "line") != F.col("kept"))
               .groupBy("doc").agg(F.array_sort(F.collect_set("line")).alias("repeated_lines")))
     counts = texts.select("doc", F.coalesce(F.size(F.split("text", "\n")), F.lit(0))
                           .alias("n_lines"))
@@ -86,65 +85,66 @@ def _lines(texts: DataFrame) -> DataFrame:
 
 
 def _fingerprints(nodes: DataFrame) -> DataFrame:
-    """SimHash of every node's words and pairs of neighbouring words.
+    """Length and SimHash of every node's words.
 
-    A hash's bits are added up in counters of 21 bits, three to a number.  The
-    last word has no pair and counts twice.
+    A hash's bits are added up in counters of 21 bits, three to a number.
     """
-    words = explode_grams(nodes.select("node", F.split("words", " ").alias("words")), "words", 1)
-    hashes = words.select("node", gram_hash("words", 1).alias("word"),
-                          gram_hash("words", 2).alias("pair"))
-
-    def ones(bits: str, i: int) -> Column:
-        return F.shiftrightunsigned(bits, i).bitwiseAND(F.lit(EVERY_THIRD))
-
-    counted = hashes.groupBy("node").agg(F.count("*").alias("n"), *(
-        F.sum(ones("word", i) + ones("pair", i)).alias(f"c{i}") for i in range(LANES)))
+    words = explode_grams(nodes.select(
+        "node", F.length("words").alias("chars"), F.split("words", " ").alias("words")), "words", 1)
+    hashes = words.select("node", "chars", gram_hash("words", 1).alias("bits"))
+    counted = hashes.groupBy("node", "chars").agg(F.count("*").alias("n"), *(
+        F.sum(F.shiftrightunsigned("bits", i).bitwiseAND(F.lit(EVERY_THIRD))).alias(f"c{i}")
+        for i in range(LANES)))
     simhash = F.lit(0).cast("long")
     for i in range(LANES):
         for third in range(3):
             count = F.shiftright(f"c{i}", third * LANES).bitwiseAND(F.lit((1 << LANES) - 1))
-            simhash = simhash + F.when(count > F.col("n"), F.lit(1 << (i + third * LANES))
+            simhash = simhash + F.when(2 * count > F.col("n"), F.lit(1 << (i + third * LANES))
                                        ).otherwise(F.lit(0))
-    return counted.select("node", simhash.alias("simhash"))
+    return counted.select("node", "chars", simhash.alias("simhash"))
 
 
-def _blocks(nodes: DataFrame) -> DataFrame:
+def _shared_blocks(prints: DataFrame) -> DataFrame:
+    """Blocks of more than one line: each line as ``own``, with the block's ``leader``."""
     def bits(start: int, size: int) -> Column:
         return F.shiftright("simhash", start).bitwiseAND(F.lit((1 << size) - 1))
 
     keys = [F.lit(i << 26) + F.shiftleft(bits(*a), 13) + bits(*b)
             for i, (a, b) in enumerate(combinations(BLOCKS, 2))]
-    return nodes.select("node", "simhash", F.explode(F.array(*keys)).alias("block"))
-
-
-def _close(a: Column, b: Column, max_bits: int) -> Column:
-    return F.bit_count(a.bitwiseXOR(b)) <= max_bits
-
-
-def _still_apart(blocks: DataFrame, groups: DataFrame, max_bits: int) -> DataFrame:
-    """Close lines of one block in different groups, the leaders' pairs left out."""
-    placed = (blocks.join(groups, "node", "left")
-              .withColumn("component", F.coalesce("component", "node")))
-    mixed = placed.groupBy("block").agg(
-        F.min("component").alias("low"), F.max("component").alias("high"),
-        F.min("node").alias("leader"), F.count("*").alias("n")).where("low != high and n > 2")
-    placed = placed.join(mixed.select("block", "leader"), "block").where("node != leader")
-    other = placed.select("block", F.col("node").alias("b"), F.col("simhash").alias("other"),
-                          F.col("component").alias("apart"))
+    block = Window.partitionBy("block")
+    return (prints.select(F.struct("node", "simhash", "chars").alias("own"),
+                          F.explode(F.array(*keys)).alias("block"))
+            .withColumns({"leader": F.min("own").over(block), "n": F.count("*").over(block)})
+            .where("n > 1"))
+
+
+def _may_be_alike(a: Column, b: Column, percent: int, max_bits: int) -> Column:
+    """Whether fingerprints are close and lengths allow the edit similarity."""
+    longer, shorter = F.greatest(a["chars"], b["chars"]), F.least(a["chars"], b["chars"])
+    return ((F.bit_count(a["simhash"].bitwiseXOR(b["simhash"])) <= max_bits)
+            & (100 * shorter >= percent * longer))
+
+
+def _still_apart(blocks: DataFrame, groups: DataFrame, percent: int, max_bits: int) -> DataFrame:
+    """Candidates of one block in different groups, the leaders' pairs left out."""
+    placed = (blocks.where("n > 2").join(groups, F.col("own.node") == F.col("node"), "left")
+              .select("block", "own", "leader", F.coalesce("component", "own.node").alias("group")))
+    mixed = placed.groupBy("block").agg(F.min("group").alias("low"), F.max("group").alias("high"))
+    placed = (placed.where("own.node != leader.node")
+              .join(mixed.where("low != high").select("block"), "block"))
+    other = placed.select("block", F.col("own").alias("other"), F.col("group").alias("apart"))
     return (placed.join(other, "block").where(
-        (F.col("node") < F.col("b")) & (F.col("component") != F.col("apart"))
-        & _close(F.col("simhash"), F.col("other"), max_bits))
-        .select(F.col("node").alias("a"), "b").distinct())
+        (F.col("own.node") < F.col("other.node")) & (F.col("group") != F.col("apart"))
+        & _may_be_alike(F.col("own"), F.col("other"), percent, max_bits))
+        .select(F.col("own.node").alias("a"), F.col("other.node").alias("b")).distinct())
 
 
 def _verify(nodes: DataFrame, pairs: DataFrame, percent: int) -> DataFrame:
     """The pairs whose lines are alike by edit distance."""
+    pairs = materialize(pairs)  # its size is known then: few pairs are sent to the texts
     read = nodes.select("node", "words")
     both = pairs.join(read.toDF("a", "text_a"), "a").join(read.toDF("b", "text_b"), "b")
     longer = F.greatest(F.length("text_a"), F.length("text_b"))
-    shorter = F.least(F.length("text_a"), F.length("text_b"))
     most = F.floor(longer * (100 - percent) / 100).cast("int")
-    distance = F.expr("levenshtein(text_a, text_b, most)")
-    return (both.withColumn("most", most).where(longer - shorter <= F.col("most"))
-            .where(distance >= 0).select("a", "b"))
+    return (both.withColumn("most", most)
+            .where("levenshtein(text_a, text_b, most) >= 0").select("a", "b"))
