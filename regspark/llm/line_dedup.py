@@ -4,7 +4,7 @@ from __future__ import annotations
 
 from itertools import combinations
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from ..operators.components import connected_components
@@ -13,12 +13,12 @@ from .words import NON_ALPHANUMERIC, explode_grams, gram_hash, split_words
 
 LANES = 21  # bits of a hash that lie in one third of a counter
 EVERY_THIRD = 1 | 1 << LANES | 1 << 2 * LANES
-#: The fingerprint's 63 bits in five blocks; two fingerprints that differ in up
-#: to three bits agree in two blocks at least.
-BLOCKS = [(0, 13), (13, 13), (26, 13), (39, 12), (51, 12)]
+#: The fingerprint's 63 bits in six blocks; two fingerprints that differ in up
+#: to four bits agree in two blocks at least.
+BLOCKS = [(0, 11), (11, 11), (22, 11), (33, 10), (43, 10), (53, 10)]
 
 
-def find_repeated_lines(docs: DataFrame, percent: int = 80, max_bits: int = 16,
+def find_repeated_lines(docs: DataFrame, percent: int = 80, max_bits: int = 14,
                         key: str = "doc_id", text: str = "text") -> DataFrame:
     """``key``, ``n_lines`` and ``repeated_lines`` (numbers from 0) for every row.
 
@@ -29,31 +29,28 @@ def find_repeated_lines(docs: DataFrame, percent: int = 80, max_bits: int = 16,
     listed.  Lines without words are never listed.  A NULL text has no lines;
     rows without a key keep all lines.  Rows that repeat a key should have one text.
 
-    1. Equal lines become one node, however often they occur.  From here on only
-       the nodes' texts are read, not the documents.
-    2. Every node has a SimHash of its words.  Lines that agree in two of five
-       blocks of it, differ in at most ``max_bits`` bits and have lengths that
-       allow the similarity are candidates.  Edits of more than a few words can
-       put a pair out of reach.
+    1. Equal lines become one node, however often they occur, with a SimHash of
+       their different words.  Texts stay where they are.
+    2. Lines that agree in two of six blocks of the SimHash and differ in at most
+       ``max_bits`` bits are candidates.  Edits of more than a few words can put
+       a pair out of reach.
     3. Each line is first compared with the first line of its blocks only.  Then
        the pairs that these links have not connected are compared, so a large
        group of variants costs a link per line and not one per pair.
     """
     texts = docs.select(F.col(key).alias("doc"), F.col(text).alias("text"))
     lines = _lines(texts)
-    nodes = materialize(lines.groupBy("node").agg(
-        F.min(F.struct("doc", "line")).alias("first"), F.count("*").alias("times"),
-        F.first("words").alias("words")))
-    blocks = materialize(_shared_blocks(_fingerprints(nodes)))
-    led = blocks.where((F.col("own.node") != F.col("leader.node"))
-                       & _may_be_alike(F.col("own"), F.col("leader"), percent, max_bits))
-    led = led.select(F.col("leader.node").alias("a"), F.col("own.node").alias("b")).distinct()
-    links = materialize(_verify(nodes, led, percent))
+    nodes = materialize(_fingerprints(lines))
+    blocks = materialize(_shared_blocks(nodes, max_bits))
+    led = blocks.where((F.col("node") != F.col("leader"))
+                       & (_distance("simhash", "leader_simhash") <= max_bits))
+    led = led.select(F.col("leader").alias("a"), F.col("node").alias("b")).distinct()
+    links = materialize(_verify(lines, nodes, led, percent))
     groups = connected_components(links)
-    apart = _still_apart(blocks, groups, percent, max_bits)
-    links = links.union(materialize(_verify(nodes, apart, percent)))
+    apart = _still_apart(blocks, groups, max_bits)
+    links = links.union(materialize(_verify(lines, nodes, apart, percent)))
     groups = connected_components(links)
-    grouped = (nodes.drop("words").join(groups, "node", "left")
+    grouped = (nodes.drop("simhash").join(groups, "node", "left")
                .withColumn("component", F.coalesce("component", "node")))
     kept = grouped.groupBy("component").agg(F.min("first").alias("kept"),
                                             F.sum("times").alias("times"))
@@ -84,67 +81,82 @@ def _lines(texts: DataFrame) -> DataFrame:
             .select("doc", "line", F.xxhash64("words").alias("node"), "words"))
 
 
-def _fingerprints(nodes: DataFrame) -> DataFrame:
-    """Length and SimHash of every node's words.
+def _fingerprints(lines: DataFrame) -> DataFrame:
+    """Every node with its ``first`` place, how many ``times`` it occurs and its SimHash.
 
-    A hash's bits are added up in counters of 21 bits, three to a number.
+    A hash's bits are added up in counters of 21 bits, three to a number, and
+    per document, so that a line that fills the corpus cannot overflow them.
     """
-    words = explode_grams(nodes.select(
-        "node", F.length("words").alias("chars"), F.split("words", " ").alias("words")), "words", 1)
-    hashes = words.select("node", "chars", gram_hash("words", 1).alias("bits"))
-    counted = hashes.groupBy("node", "chars").agg(F.count("*").alias("n"), *(
-        F.sum(F.shiftrightunsigned("bits", i).bitwiseAND(F.lit(EVERY_THIRD))).alias(f"c{i}")
-        for i in range(LANES)))
+    words = explode_grams(lines.select("doc", "line", "node", F.array_distinct(
+        F.split("words", " ")).alias("words")), "words", 1)
+    hashes = words.select("doc", "line", "node", "at", gram_hash("words", 1).alias("bits"))
+    counted = hashes.groupBy("doc", "node").agg(
+        F.min("line").alias("line"), F.count("*").alias("n"), F.count_if(F.col("at") == 0)
+        .alias("times"), *(F.sum(F.shiftrightunsigned("bits", i).bitwiseAND(F.lit(EVERY_THIRD)))
+                           .alias(f"c{i}") for i in range(LANES)))
     simhash = F.lit(0).cast("long")
     for i in range(LANES):
         for third in range(3):
             count = F.shiftright(f"c{i}", third * LANES).bitwiseAND(F.lit((1 << LANES) - 1))
             simhash = simhash + F.when(2 * count > F.col("n"), F.lit(1 << (i + third * LANES))
                                        ).otherwise(F.lit(0))
-    return counted.select("node", "chars", simhash.alias("simhash"))
+    return counted.select("doc", "line", "node", "times", simhash.alias("simhash")).groupBy(
+        "node").agg(F.min(F.struct("doc", "line")).alias("first"), F.sum("times").alias("times"),
+                    F.max("simhash").alias("simhash"))
 
 
-def _shared_blocks(prints: DataFrame) -> DataFrame:
-    """Blocks of more than one line: each line as ``own``, with the block's ``leader``."""
+def _shared_blocks(nodes: DataFrame, max_bits: int) -> DataFrame:
+    """Blocks of more than one line: every line with the block's ``leader``.
+
+    Blocks of two lines that are no candidates are left out.
+    """
     def bits(start: int, size: int) -> Column:
         return F.shiftright("simhash", start).bitwiseAND(F.lit((1 << size) - 1))
 
-    keys = [F.lit(i << 26) + F.shiftleft(bits(*a), 13) + bits(*b)
+    keys = [(F.lit(i << 22) + F.shiftleft(bits(*a), 11) + bits(*b)).cast("int")
             for i, (a, b) in enumerate(combinations(BLOCKS, 2))]
-    block = Window.partitionBy("block")
-    return (prints.select(F.struct("node", "simhash", "chars").alias("own"),
-                          F.explode(F.array(*keys)).alias("block"))
-            .withColumns({"leader": F.min("own").over(block), "n": F.count("*").over(block)})
-            .where("n > 1"))
+    placed = nodes.select("node", "simhash", F.explode(F.array(*keys)).alias("block"))
+    # an aggregate and a join, as a window would put a large block into one task
+    shared = materialize(placed.groupBy("block").agg(
+        F.min("node").alias("leader"), F.min_by("simhash", "node").alias("leader_simhash"),
+        F.count("*").alias("n"),
+        F.bit_xor("simhash").alias("differing"))
+        .where((F.col("n") > 2) | (F.col("n") == 2) & (F.bit_count("differing") <= max_bits))
+        .drop("differing"))
+    return placed.join(shared, "block")
 
 
-def _may_be_alike(a: Column, b: Column, percent: int, max_bits: int) -> Column:
-    """Whether fingerprints are close and lengths allow the edit similarity."""
-    longer, shorter = F.greatest(a["chars"], b["chars"]), F.least(a["chars"], b["chars"])
-    return ((F.bit_count(a["simhash"].bitwiseXOR(b["simhash"])) <= max_bits)
-            & (100 * shorter >= percent * longer))
+def _distance(a: str, b: str) -> Column:
+    return F.bit_count(F.col(a).bitwiseXOR(F.col(b)))
 
 
-def _still_apart(blocks: DataFrame, groups: DataFrame, percent: int, max_bits: int) -> DataFrame:
+def _still_apart(blocks: DataFrame, groups: DataFrame, max_bits: int) -> DataFrame:
     """Candidates of one block in different groups, the leaders' pairs left out."""
-    placed = (blocks.where("n > 2").join(groups, F.col("own.node") == F.col("node"), "left")
-              .select("block", "own", "leader", F.coalesce("component", "own.node").alias("group")))
+    placed = (blocks.where("n > 2").join(groups, "node", "left")
+              .select("block", "node", "simhash", "leader",
+                      F.coalesce("component", "node").alias("group")))
     mixed = placed.groupBy("block").agg(F.min("group").alias("low"), F.max("group").alias("high"))
-    placed = (placed.where("own.node != leader.node")
-              .join(mixed.where("low != high").select("block"), "block"))
-    other = placed.select("block", F.col("own").alias("other"), F.col("group").alias("apart"))
+    placed = (placed.where("node != leader")
+              .join(mixed.where("low != high").select("block"), "block").drop("leader"))
+    other = placed.toDF("block", "other", "other_simhash", "apart")
     return (placed.join(other, "block").where(
-        (F.col("own.node") < F.col("other.node")) & (F.col("group") != F.col("apart"))
-        & _may_be_alike(F.col("own"), F.col("other"), percent, max_bits))
-        .select(F.col("own.node").alias("a"), F.col("other.node").alias("b")).distinct())
+        (F.col("node") < F.col("other")) & (F.col("group") != F.col("apart"))
+        & (_distance("simhash", "other_simhash") <= max_bits))
+        .select(F.col("node").alias("a"), F.col("other").alias("b")).distinct())
 
 
-def _verify(nodes: DataFrame, pairs: DataFrame, percent: int) -> DataFrame:
-    """The pairs whose lines are alike by edit distance."""
-    pairs = materialize(pairs)  # its size is known then: few pairs are sent to the texts
-    read = nodes.select("node", "words")
+def _verify(lines: DataFrame, nodes: DataFrame, pairs: DataFrame, percent: int) -> DataFrame:
+    """The pairs whose lines are alike by edit distance.
+
+    Only lines of a pair are read from the documents, each at its first place.
+    """
+    pairs = materialize(pairs)
+    wanted = pairs.select("a").union(pairs.select("b")).distinct().toDF("node")
+    places = materialize(nodes.join(wanted, "node").select("node", "first.*"))
+    read = materialize(lines.join(places, ["doc", "line", "node"]).select("node", "words"))
     both = pairs.join(read.toDF("a", "text_a"), "a").join(read.toDF("b", "text_b"), "b")
     longer = F.greatest(F.length("text_a"), F.length("text_b"))
+    shorter = F.least(F.length("text_a"), F.length("text_b"))
     most = F.floor(longer * (100 - percent) / 100).cast("int")
-    return (both.withColumn("most", most)
-            .where("levenshtein(text_a, text_b, most) >= 0").select("a", "b"))
+    return (both.where(100 * shorter >= percent * longer).withColumn("most", most)
+            .where("levenshtein(text_a, text_b, most) >= 0").select("a", "b").distinct())
