@@ -11,11 +11,11 @@ from ..operators.components import connected_components
 from ..session import materialize
 from .words import NON_ALPHANUMERIC, explode_grams, gram_hash, split_words
 
-LANES = 21  # bits of a hash that lie in one third of a counter
-EVERY_THIRD = 1 | 1 << LANES | 1 << 2 * LANES
-#: The fingerprint's 63 bits in six blocks; two fingerprints that differ in up
+LANES = 31  # bits of a counter; a text has fewer words than it can count
+BOTH = 1 | 1 << LANES
+#: The fingerprint's 62 bits in six blocks; two fingerprints that differ in up
 #: to four bits agree in two blocks at least.
-BLOCKS = [(0, 11), (11, 11), (22, 11), (33, 10), (43, 10), (53, 10)]
+BLOCKS = [(0, 11), (11, 11), (22, 11), (33, 10), (43, 10), (53, 9)]
 
 
 def find_repeated_lines(docs: DataFrame, percent: int = 80, max_bits: int = 14,
@@ -23,8 +23,8 @@ def find_repeated_lines(docs: DataFrame, percent: int = 80, max_bits: int = 14,
     """``key``, ``n_lines`` and ``repeated_lines`` (numbers from 0) for every row.
 
     Lines are compared without case, punctuation and extra blanks.  Lines of
-    equal words belong together, and so do lines whose edit distance leaves at
-    least ``percent`` % of the longer one.  Of every connected group the
+    equal words belong together, and so do lines whose edit distance, counted in
+    words, leaves at least ``percent`` % of the longer one.  Of every connected group the
     occurrence with the smallest key and line number stays and the others are
     listed.  Lines without words are never listed.  A NULL text has no lines;
     rows without a key keep all lines.  Rows that repeat a key should have one text.
@@ -84,7 +84,7 @@ def _lines(texts: DataFrame) -> DataFrame:
 def _fingerprints(lines: DataFrame) -> DataFrame:
     """Every node with its ``first`` place, how many ``times`` it occurs and its SimHash.
 
-    A hash's bits are added up in counters of 21 bits, three to a number, and
+    A hash's bits are added up in counters of 31 bits, two to a number, and
     per document, so that a line that fills the corpus cannot overflow them.
     """
     words = explode_grams(lines.select("doc", "line", "node", F.array_distinct(
@@ -92,13 +92,13 @@ def _fingerprints(lines: DataFrame) -> DataFrame:
     hashes = words.select("doc", "line", "node", "at", gram_hash("words", 1).alias("bits"))
     counted = hashes.groupBy("doc", "node").agg(
         F.min("line").alias("line"), F.count("*").alias("n"), F.count_if(F.col("at") == 0)
-        .alias("times"), *(F.sum(F.shiftrightunsigned("bits", i).bitwiseAND(F.lit(EVERY_THIRD)))
+        .alias("times"), *(F.sum(F.shiftrightunsigned("bits", i).bitwiseAND(F.lit(BOTH)))
                            .alias(f"c{i}") for i in range(LANES)))
     simhash = F.lit(0).cast("long")
     for i in range(LANES):
-        for third in range(3):
-            count = F.shiftright(f"c{i}", third * LANES).bitwiseAND(F.lit((1 << LANES) - 1))
-            simhash = simhash + F.when(2 * count > F.col("n"), F.lit(1 << (i + third * LANES))
+        for half in range(2):
+            count = F.shiftright(f"c{i}", half * LANES).bitwiseAND(F.lit((1 << LANES) - 1))
+            simhash = simhash + F.when(2 * count > F.col("n"), F.lit(1 << (i + half * LANES))
                                        ).otherwise(F.lit(0))
     return counted.select("doc", "line", "node", "times", simhash.alias("simhash")).groupBy(
         "node").agg(F.min(F.struct("doc", "line")).alias("first"), F.sum("times").alias("times"),
@@ -149,14 +149,18 @@ def _verify(lines: DataFrame, nodes: DataFrame, pairs: DataFrame, percent: int)
     """The pairs whose lines are alike by edit distance.
 
     Only lines of a pair are read from the documents, each at its first place.
+    Every word becomes one of 32,768 letters, so that the distance counts words.
     """
+    letter = F.transform(F.split("words", " "), lambda word: F.hex(
+        0x4000 + F.pmod(F.xxhash64(word), F.lit(0x8000))))
+    letters = F.decode(F.unhex(F.array_join(letter, "")), "UTF-16BE")
     pairs = materialize(pairs)
     wanted = pairs.select("a").union(pairs.select("b")).distinct().toDF("node")
     places = materialize(nodes.join(wanted, "node").select("node", "first.*"))
-    read = materialize(lines.join(places, ["doc", "line", "node"]).select("node", "words"))
-    both = pairs.join(read.toDF("a", "text_a"), "a").join(read.toDF("b", "text_b"), "b")
-    longer = F.greatest(F.length("text_a"), F.length("text_b"))
-    shorter = F.least(F.length("text_a"), F.length("text_b"))
+    read = materialize(lines.join(places, ["doc", "line", "node"]).select("node", letters.alias("words")))
+    both = pairs.join(read.toDF("a", "words_a"), "a").join(read.toDF("b", "words_b"), "b")
+    longer = F.greatest(F.length("words_a"), F.length("words_b"))
+    shorter = F.least(F.length("words_a"), F.length("words_b"))
     most = F.floor(longer * (100 - percent) / 100).cast("int")
     return (both.where(100 * shorter >= percent * longer).withColumn("most", most)
-            .where("levenshtein(text_a, text_b, most) >= 0").select("a", "b").distinct())
+            .where("levenshtein(words_a, words_b, most) >= 0").select("a", "b").distinct())

@@ -107,11 +107,11 @@ def test_repeated_lines_are_grouped(spark):
     rng = random.Random(7)
     line = some_text(rng, 60)
     texts = [line + "\nown first", "x y z\n" + line.upper() + ".", line + " more\n\n", None, "",
-             "own first\nown first"]
+             "own first\nown first", " ".join(line.split()[20:])]  # a third shorter: not alike
     docs = spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string")
     found = line_dedup.find_repeated_lines(docs)
     assert {r.doc_id: (r.n_lines, r.repeated_lines) for r in found.collect()} == {
-        0: (2, []), 1: (2, [1]), 2: (3, [0]), 3: (0, []), 4: (1, []), 5: (2, [0, 1])}
+        0: (2, []), 1: (2, [1]), 2: (3, [0]), 3: (0, []), 4: (1, []), 5: (2, [0, 1]), 6: (1, [])}
     left = docs.join(found, "doc_id").select("doc_id", line_dedup.drop_lines(
         F.col("text"), F.col("repeated_lines")).alias("text"))
     assert {r.doc_id: r.text for r in left.collect()}[1] == "x y z"
