@@ -320,12 +320,16 @@ SELECT key, opendata_id, created_on, ihk_branch_id FROM dump_branch d
 WHERE opendata_id IS NOT NULL
   AND NOT EXISTS (SELECT 1 FROM dump_business b WHERE b.opendata_id = d.opendata_id)"""
 REGISTER_SIZE_TREND_SQL = with_register("""
-SELECT c.period, c.employees_range, c.businesses,
-  CASE WHEN m.prev_period IS NOT NULL THEN c.businesses - coalesce(p.businesses, 0) END AS change
+SELECT coalesce(c.period, p.period) AS period,
+  coalesce(c.employees_range, p.employees_range) AS employees_range,
+  coalesce(c.businesses, 0) AS businesses,
+  CASE WHEN coalesce(c.period, p.period) > (SELECT min(period) FROM load_time_snapshots)
+       THEN coalesce(c.businesses, 0) - coalesce(p.businesses, 0) END AS change
 FROM (SELECT period, employees_range, count(*) AS businesses
       FROM load_time_snapshots GROUP BY ALL) c
-JOIN (SELECT period, lag(period) OVER (ORDER BY period) AS prev_period
-      FROM (SELECT DISTINCT period FROM load_time_snapshots)) m USING (period)
-LEFT JOIN (SELECT period, employees_range, count(*) AS businesses
-           FROM load_time_snapshots GROUP BY ALL) p
-  ON p.period = m.prev_period AND p.employees_range = c.employees_range""")
+FULL JOIN (SELECT m.next_period AS period, s.employees_range, count(*) AS businesses
+           FROM load_time_snapshots s
+           JOIN (SELECT period, lead(period) OVER (ORDER BY period) AS next_period
+                 FROM (SELECT DISTINCT period FROM load_time_snapshots)) m USING (period)
+           WHERE m.next_period IS NOT NULL GROUP BY ALL) p
+  ON p.period = c.period AND p.employees_range = c.employees_range""")

@@ -51,20 +51,24 @@ def size_mix_by_district(snapshots: DataFrame) -> DataFrame:
 
 def register_size_trend(snapshots: DataFrame) -> DataFrame:
     """Businesses per month and size band as loaded, with the change from
-    the previous month with rows (NULL in the first)."""
+    the previous month with rows (NULL in the first).  A band that has become
+    empty since that month has a row with 0 businesses."""
     counts = snapshots.groupBy("period", "employees_range") \
         .agg(F.count(F.lit(1)).alias("businesses"))
-    months = snapshots.select("period").distinct()
-    prev = months.select("period", F.lag("period").over(Window.orderBy("period"))
-                         .alias("prev_period"))
-    # one row per month, so the global window above is tiny
-    earlier = counts.select(F.col("period").alias("prev_period"), "employees_range",
-                            F.col("businesses").alias("prev_businesses"))
-    return (counts.join(prev, "period")
-            .join(earlier, ["prev_period", "employees_range"], "left")
+    # one row per month, so the global window is tiny
+    order = Window.orderBy("period")
+    months = snapshots.select("period").distinct().select(
+        "period", F.lead("period").over(order).alias("next_period"),
+        F.lag("period").over(order).isNull().alias("is_first"))
+    earlier = (counts.join(months.where("next_period is not null"), "period")
+               .select(F.col("next_period").alias("period"), "employees_range",
+                       F.lit(0).alias("businesses"), F.col("businesses").alias("before")))
+    return (counts.withColumn("before", F.lit(0)).unionByName(earlier)
+            .groupBy("period", "employees_range")
+            .agg(F.sum("businesses").alias("businesses"), F.sum("before").alias("before"))
+            .join(months, "period")
             .select("period", "employees_range", "businesses",
-                    F.when(F.col("prev_period").isNotNull(),
-                           F.col("businesses") - F.coalesce("prev_businesses", F.lit(0)))
+                    F.when(~F.col("is_first"), F.col("businesses") - F.col("before"))
                     .alias("change")))
 
 
