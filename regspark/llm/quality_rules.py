@@ -22,6 +22,12 @@ MEASURES = ("n_words long, word_chars long, n_symbols long, n_dup_lines long, "
 REMEMBERED_WORDS = 400_000
 BLANKS = b" \t\n\v\f\r"
 SYMBOLS = b"#*$%&|<>"
+#: Least widths of a band's middle half, for languages whose texts are almost
+#: alike: characters a token, and share of the greatest entropy.
+LEAST_WIDTHS = {"chars_per_token": 0.05, "token_spread": 0.1}
+#: Byte tokens that no text is rejected for, four characters of up to four
+#: bytes, and the same as a share of a long text's tokens.
+FREE_BYTES, FREE_BYTE_SHARE = 16, 0.02
 
 
 def measure_texts(docs: DataFrame, tokenizer: str, text: str = "text") -> DataFrame:
@@ -31,11 +37,14 @@ def measure_texts(docs: DataFrame, tokenizer: str, text: str = "text") -> DataFr
     readable on every executor.  Words are tokenized once per task and
     remembered.  ``token_entropy`` is the entropy of the text's tokens in bits.
     A text without words (NULL, empty or blank) has zero counts and NULL
-    tokenizer measures.  Columns named like a measure are replaced.
+    tokenizer measures.  ``text_hash`` tells copies of a text from other texts.
+    Columns named like a measure are replaced.
     """
-    names = [m.split()[0] for m in MEASURES.split(", ")]
+    names = ["text_hash", *(m.split()[0] for m in MEASURES.split(", "))]
     kept = [f"`{c}`" for c in docs.columns if c != text and c not in names]
-    selected = docs.select(*kept, F.col(text).cast("string").alias("measured_text"))
+    whole = F.col(text).cast("string")
+    selected = docs.select(*kept, F.xxhash64(whole).alias("text_hash"),
+                           whole.alias("measured_text"))
     schema = selected.drop("measured_text").schema
     for name, kind in (m.split() for m in MEASURES.split(", ")):
         schema = schema.add(name, kind)
@@ -43,13 +52,15 @@ def measure_texts(docs: DataFrame, tokenizer: str, text: str = "text") -> DataFr
 
 
 def judge_quality(measured: DataFrame, group: str = "lang", reach: float = 2.5) -> DataFrame:
-    """Add ``base_failed``, ``token_spread`` and ``kept`` to measured texts.
+    """Replace ``text_hash`` by ``base_failed``, ``token_spread`` and ``kept``.
 
     The base rules reject texts of fewer than 10 words and texts with more than
     a fifth of their words in repeated runs.  For the rest, every language (a
     NULL one too) has a band for each tokenizer measure, taken from all of its
-    texts that pass the base rules: the middle half, widened on both sides by
-    ``reach`` times its width.  Measures of short texts vary more, so the bands
+    different texts that pass the base rules: the middle half, widened on both
+    sides by ``reach`` times its width.  A text counts once however many copies
+    it has, and a band has a least width, so neither copies nor texts that are
+    almost alike can close it.  Measures of short texts vary more, so the bands
     widen as the text's tokens get fewer than the language's median.  A text
     outside any band is rejected.  Entropy is compared as ``token_spread``, its
     share of the most that so many tokens could have.
@@ -58,19 +69,24 @@ def judge_quality(measured: DataFrame, group: str = "lang", reach: float = 2.5)
     spread = F.col("token_entropy") / F.log2(F.greatest(F.col("n_tokens"), F.lit(2)))
     judged = materialize(measured.withColumns({"base_failed": failed, "token_spread": spread}))
     tests = ["chars_per_token", "byte_share", "token_spread"]
-    bands = judged.where("not base_failed").groupBy(F.col(group).alias("band_group")).agg(
+    texts = (judged.where("not base_failed")
+             .select(F.col(group).alias("band_group"), "text_hash", "n_tokens", *tests)
+             .dropDuplicates(["band_group", "text_hash"]))
+    bands = texts.groupBy("band_group").agg(
         F.percentile_approx("n_tokens", 0.5).alias("band_tokens"),
-        *(F.percentile_approx(c, [0.25, 0.5, 0.75], 10_000).alias(f"band_{c}") for c in tests))
+        *(F.percentile_approx(c, [0.25, 0.75], 10_000).alias(f"band_{c}") for c in tests))
     inside = F.lit(True)
-    widen = reach * F.sqrt(1 + F.col("band_tokens") / F.greatest(F.col("n_tokens"), F.lit(1)))
+    n_tokens = F.greatest(F.col("n_tokens"), F.lit(1))
+    widen = reach * F.sqrt(1 + F.col("band_tokens") / n_tokens)
     for c in tests:
-        low, middle, high = (F.col(f"band_{c}")[i] for i in range(3))
-        # a hundredth keeps the band of a few equal texts open
-        slack = widen * F.greatest(high - low, F.abs(middle) / 100, F.lit(0.001))
+        low, high = (F.col(f"band_{c}")[i] for i in range(2))
+        slack = widen * F.greatest(high - low, F.lit(LEAST_WIDTHS.get(c, 0.0)))
+        if c == "byte_share":
+            slack = F.greatest(slack, FREE_BYTES / n_tokens, F.lit(FREE_BYTE_SHARE))
         inside = inside & F.coalesce(F.col(c).between(low - slack, high + slack), F.lit(True))
     return (judged.join(bands, F.col(group).eqNullSafe(F.col("band_group")), "left")
             .withColumn("kept", ~F.col("base_failed") & inside)
-            .select(*(f"`{c}`" for c in judged.columns), "kept"))
+            .select(*(f"`{c}`" for c in judged.columns if c != "text_hash"), "kept"))
 
 
 def default_tokenizer() -> str:

@@ -88,6 +88,19 @@ def test_quality_counts_and_empty_texts(spark):
     assert rows[43].n_repeat_words == 50 and rows[40].chars_per_token is None
 
 
+def test_copies_do_not_narrow_the_quality_bands(spark):
+    """Made-up texts: one with many copies, others of mixed words, one with a few odd signs."""
+    rng = random.Random(15)
+    words = "the river runs past old mills and quiet towns where people trade wool grain".split()
+    mixed = lambda n: " ".join(rng.choice(words + WORDS[:rng.randrange(1, 9)]) for _ in range(n))
+    texts = [mixed(rng.randrange(60, 200)) for _ in range(40)]
+    texts += [texts[0] + " \u2603 \U0001F9A6 \u2604"] + [texts[1]] * 100
+    docs = spark.createDataFrame([(i, "en", t) for i, t in enumerate(texts)],
+                                 "doc_id long, lang string, text string")
+    measured = quality_rules.measure_texts(docs, quality_rules.default_tokenizer())
+    assert quality_rules.judge_quality(measured).where("not kept").count() == 0
+
+
 def test_contained_items_are_found_in_long_texts(spark):
     rng = random.Random(6)
     items = [some_text(rng, n) for n in (3, 5, 20, 40, 60)] + [None, ""]
