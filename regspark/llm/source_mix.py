@@ -4,7 +4,6 @@ from __future__ import annotations
 
 from collections import deque
 from collections.abc import Iterator
-from functools import partial
 
 import pyarrow as pa
 from pyspark.sql import DataFrame, Window
@@ -53,7 +52,8 @@ def mix_sources(docs: DataFrame, targets: DataFrame, key: str = "doc_id",
     (tokens), so both totals hold exactly.  The two documents that stay undecided
     and the ``LANDING`` last ones of a source are taken, longest first, while
     they fit into the words still due.  Blocks of about ``rows_per_block``
-    documents are decided independently and their undecided documents meet in
+    documents are decided independently.  A source of one block lands at once,
+    whatever the others need; the undecided documents of larger sources meet in
     the next pass.  Blocks and chances follow from a hash of the document, so
     reruns agree.  Tasks keep a few documents at a time.
     """
@@ -78,25 +78,28 @@ def mix_sources(docs: DataFrame, targets: DataFrame, key: str = "doc_id",
         block = F.pmod(F.xxhash64("mix_draw"), F.col("mix_blocks"))
         dealt = (open_docs.join(blocks, F.col("source").eqNullSafe(F.col("mix_source")))
                  .withColumn("mix_block", F.xxhash64("source", block))
+                 .withColumn("mix_lands", F.col("mix_blocks") == 1)
                  .drop("mix_source", "mix_blocks").repartition("mix_block")
                  .sortWithinPartitions("mix_block", "mix_draw", key, "size"))
-        moved = materialize(dealt.mapInArrow(partial(_move_to_corners, land=last), dealt.schema))
+        moved = materialize(dealt.mapInArrow(_move_to_corners, dealt.schema))
         whole = moved.where("mix_chance in (0, 1)")
         decided = whole if decided is None else decided.unionByName(whole)
         if last:
             break
-        open_docs = moved.where("mix_chance not in (0, 1)").drop("mix_block")
+        open_docs = moved.where("mix_chance not in (0, 1)").drop("mix_block", "mix_lands")
         counts = open_docs.groupBy("source").count()
     return decided.select(*(f"`{c}`" for c in columns),
                           (F.col("mix_whole") + F.col("mix_chance")).cast("int").alias("copies"))
 
 
-def _move_to_corners(batches: Iterator[pa.RecordBatch], land: bool) -> Iterator[pa.RecordBatch]:
-    """Settle the ``mix_chance`` of rows that come sorted by ``mix_block``."""
+def _move_to_corners(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """Settle the ``mix_chance`` of rows that come sorted by ``mix_block``.
+
+    Blocks with ``mix_lands`` leave no document undecided.
+    """
     queue: deque[list] = deque()  # chance, size, draw, batch, row; the last rows seen
     moving: list[list] = []
-    block = None
-    waiting = LANDING if land else 0
+    block, land = None, False
 
     def settled(rows: list[list]) -> Iterator[pa.RecordBatch]:
         """The given rows with their new chances, one batch per batch of origin."""
@@ -112,18 +115,19 @@ def _move_to_corners(batches: Iterator[pa.RecordBatch], land: bool) -> Iterator[
 
     for batch in batches:
         done = []
-        columns = (batch[c].to_pylist() for c in ("mix_block", "mix_chance", "size", "mix_draw"))
-        for row, (own_block, chance, size, draw) in enumerate(zip(*columns)):
+        columns = (batch[c].to_pylist() for c in (
+            "mix_block", "mix_lands", "mix_chance", "size", "mix_draw"))
+        for row, (own_block, lands, chance, size, draw) in enumerate(zip(*columns)):
             if own_block != block:
                 done += end_block()
-                moving, block = [], own_block
+                moving, block, land = [], own_block, lands
                 queue.clear()
             unit = [chance, size, (draw % 2 ** 32) / 2 ** 32, batch, row]
             if chance in (0.0, 1.0):
                 done.append(unit)
                 continue
             queue.append(unit)
-            if len(queue) > waiting:
+            if len(queue) > (LANDING if land else 0):
                 moving.append(queue.popleft())
             if len(moving) == 3:
                 _step(moving)

@@ -44,6 +44,19 @@ def test_mix_meets_targets_over_several_blocks(spark):
         assert taken == pytest.approx(target, rel=0.02)
 
 
+def test_small_sources_meet_their_targets_beside_a_large_one(spark):
+    rng = random.Random(12)
+    rows = [(i, f"small{i % 20}" if i < 4000 else "large", int(rng.lognormvariate(5, 1.2)) + 1)
+            for i in range(6000)]
+    docs = spark.createDataFrame(rows, "doc_id long, source string, size long")
+    targets = docs.groupBy("source").agg(F.sum("size").alias("source_size")).withColumn(
+        "target", 0.4 * F.col("source_size"))
+    mixed = source_mix.mix_sources(docs, targets, rows_per_block=500)
+    missed = [abs(r.taken / r.target - 1) for r in mixed.groupBy("source").agg(
+        F.sum(F.col("size") * F.col("copies")).alias("taken")).join(targets, "source").collect()]
+    assert len(missed) == 21 and sorted(missed)[10] < 0.002
+
+
 def test_url_rules_equal_a_plain_search(spark):
     rng = random.Random(3)
     names = ["a", "b", "www", "example", "com", "net"]
