@@ -143,6 +143,19 @@ def test_repeated_lines_are_grouped(spark):
     assert {r.doc_id: r.text for r in left.collect()}[1] == "x y z"
 
 
+def test_every_secret_of_a_word_is_found(spark):
+    """All credentials are made up for this test."""
+    first, second = "wJa1rXUtnFEMIK7MDENGbPxRfiCYEXAMPLEKEY", "0123456789abcdef0123456789abcdef"
+    texts = [f'{{"aws_secret_access_key":"{first}","id":7,"page":"{second}"}}',
+             f"https://a.example/x?session={second}&token={first}&z=1",
+             f"export API_TOKEN={first}==", "aws_secret_access_key only names"]
+    docs = spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string")
+    found = {(r.doc_id, r.candidate): (r.named, r.assigned)
+             for r in secret_scan.find_candidates(docs).collect()}
+    assert found == {(0, first): (1, 1), (0, second): (0, 1), (1, second): (0, 1),
+                     (1, first): (1, 1), (2, first + "=="): (1, 1)}
+
+
 def test_forest_sorts_out_false_findings(spark):
     """Held-out accuracy on made-up credentials, identifiers and paths."""
     rng = random.Random(8)
