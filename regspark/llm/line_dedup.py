@@ -17,14 +17,18 @@ BOTH = 1 | 1 << LANES
 #: to four bits agree in two blocks at least.
 BLOCKS = [(0, 11), (11, 11), (22, 11), (33, 10), (43, 10), (53, 9)]
 
+#: Letters that are counted together to tell lines apart quickly.
+LETTERS = ["e", "a", "i", "n", "r", "s", "t", "o", "hu", "dl", "cm", "bfgp", "jkqvwxyz",
+           "0123456789", " "]
+
 
 def find_repeated_lines(docs: DataFrame, percent: int = 80, max_bits: int = 14,
                         key: str = "doc_id", text: str = "text") -> DataFrame:
     """``key``, ``n_lines`` and ``repeated_lines`` (numbers from 0) for every row.
 
     Lines are compared without case, punctuation and extra blanks.  Lines of
-    equal words belong together, and so do lines whose edit distance, counted in
-    words, leaves at least ``percent`` % of the longer one.  Of every connected group the
+    equal words belong together, and so do lines whose edit distance in characters
+    leaves at least ``percent`` % of the longer one.  Of every connected group the
     occurrence with the smallest key and line number stays and the others are
     listed.  Lines without words are never listed.  A NULL text has no lines;
     rows without a key keep all lines.  Rows that repeat a key should have one text.
@@ -146,21 +150,26 @@ def _still_apart(blocks: DataFrame, groups: DataFrame, max_bits: int) -> DataFra
 
 
 def _verify(lines: DataFrame, nodes: DataFrame, pairs: DataFrame, percent: int) -> DataFrame:
-    """The pairs whose lines are alike by edit distance.
+    """The pairs whose lines are alike by edit distance in characters.
 
     Only lines of a pair are read from the documents, each at its first place.
-    Every word becomes one of 32,768 letters, so that the distance counts words.
+    An edit adds at most one letter and takes at most one away, so lengths and
+    letter counts rule out most other pairs before the distance is computed.
     """
-    letter = F.transform(F.split("words", " "), lambda word: F.hex(
-        0x4000 + F.pmod(F.xxhash64(word), F.lit(0x8000))))
-    letters = F.decode(F.unhex(F.array_join(letter, "")), "UTF-16BE")
+    counts = F.array(*(F.length("words") - F.length(F.translate("words", letters, ""))
+                       for letters in LETTERS))
     pairs = materialize(pairs)
     wanted = pairs.select("a").union(pairs.select("b")).distinct().toDF("node")
     places = materialize(nodes.join(wanted, "node").select("node", "first.*"))
-    read = materialize(lines.join(places, ["doc", "line", "node"]).select("node", letters.alias("words")))
-    both = pairs.join(read.toDF("a", "words_a"), "a").join(read.toDF("b", "words_b"), "b")
+    read = materialize(lines.join(places, ["doc", "line", "node"])
+                       .select("node", "words", counts.alias("counts")))
+    both = (pairs.join(read.toDF("a", "words_a", "counts_a"), "a")
+            .join(read.toDF("b", "words_b", "counts_b"), "b"))
     longer = F.greatest(F.length("words_a"), F.length("words_b"))
-    shorter = F.least(F.length("words_a"), F.length("words_b"))
     most = F.floor(longer * (100 - percent) / 100).cast("int")
-    return (both.where(100 * shorter >= percent * longer).withColumn("most", most)
+    more = [F.get("counts_a", F.lit(i)) - F.get("counts_b", F.lit(i)) for i in range(len(LETTERS))]
+    added = sum((F.greatest(m, F.lit(0)) for m in more), F.lit(0))
+    taken = sum((F.greatest(-m, F.lit(0)) for m in more), F.lit(0))
+    apart = F.greatest(added, taken, F.abs(F.length("words_a") - F.length("words_b")))
+    return (both.withColumn("most", most).where(apart <= F.col("most"))
             .where("levenshtein(words_a, words_b, most) >= 0").select("a", "b").distinct())

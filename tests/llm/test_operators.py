@@ -143,6 +143,26 @@ def test_repeated_lines_are_grouped(spark):
     assert {r.doc_id: r.text for r in left.collect()}[1] == "x y z"
 
 
+def test_likeness_of_lines_counts_characters(spark):
+    """Typing errors are made up for this test."""
+    texts = ["the quick brown fox jumps over the lazy old dog",
+             "the quikk brown fix jumps over the lasy old dog",  # three letters in ten words
+             "invoice number 4711", "invoice number 4712",
+             "the quick brown cat sleeps under some lazy old tree"]
+    docs = spark.createDataFrame(list(enumerate(texts)), "doc long, text string")
+    lines = line_dedup._lines(docs)
+    nodes = line_dedup._fingerprints(lines)
+    node = {r.doc: r.node for r in lines.collect()}
+    pairs = [(node[a], node[b]) for a, b in [(0, 1), (2, 3), (0, 4), (0, 2)]]
+    alike = line_dedup._verify(lines, nodes, spark.createDataFrame(pairs, "a long, b long"), 80)
+    assert {(r.a, r.b) for r in alike.collect()} == set(pairs[:2])
+    # the same words in another order, among few
+    found = line_dedup.find_repeated_lines(spark.createDataFrame(
+        [(1, "a b conclusion remarkable"), (2, "b a conclusion remarkable")],
+        "doc_id long, text string"))
+    assert {r.doc_id: r.repeated_lines for r in found.collect()} == {1: [], 2: [0]}
+
+
 def test_every_secret_of_a_word_is_found(spark):
     """All credentials are made up for this test."""
     first, second = "wJa1rXUtnFEMIK7MDENGbPxRfiCYEXAMPLEKEY", "0123456789abcdef0123456789abcdef"
