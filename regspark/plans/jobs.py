@@ -17,8 +17,8 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from ..operators import asof, components, lookups
-from ..session import session_time_zone
+from ..operators import asof, changes, components, lookups, spatial
+from ..session import materialize, session_time_zone
 from ..sources import extracts
 from . import reports
 from .register import RegisterBuild
@@ -54,6 +54,13 @@ def check_extract_headers(spark: SparkSession, data_dir: str) -> DataFrame:
                          session_time_zone(spark))
 
 
+def extract_column_profile(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every column of every delivered file: missing, distinct and most common values."""
+    from ..sources.profile import profile_columns
+    return profile_columns(extracts.read_extract_files(spark, data_dir),
+                           extracts.read_table(spark, data_dir, "extract_rows"))
+
+
 def clean_extract(spark: SparkSession, data_dir: str) -> DataFrame:
     """Typed, cleaned observations: one per business and month."""
     return _build(spark, data_dir, materialize_obs=False).obs
@@ -76,6 +83,13 @@ def duplicate_id_report(spark: SparkSession, data_dir: str) -> DataFrame:
     return duplicate_report(_build(spark, data_dir, materialize_obs=False).annotated)
 
 
+def recover_rejected_lines(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Proposed positions and postcodes for quarantined lines, from other months."""
+    build = RegisterBuild.from_dir(spark, data_dir)
+    build.materialize_lines = True
+    return changes.recover_rejected_lines(build.annotated, build.obs)
+
+
 # ------------------------------------------------------------------ register tables
 
 def register_businesses(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -330,6 +344,16 @@ def industry_switches(spark: SparkSession, data_dir: str) -> DataFrame:
     return reports.industry_switches(build.branch, build.branch_names)
 
 
+def business_versions(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every business's change history, with returns to earlier values."""
+    return changes.business_versions(_build(spark, data_dir, False).obs)
+
+
+def business_successions(spark: SparkSession, data_dir: str) -> DataFrame:
+    """New businesses with the one that last left their address and trade."""
+    return changes.business_successions(_build(spark, data_dir).load_time_snapshots)
+
+
 def tenure_at_location(spark: SparkSession, data_dir: str) -> DataFrame:
     build = _build(spark, data_dir)
     return reports.tenure_at_location(build.location, build.business)
@@ -339,6 +363,23 @@ def co_location_components(spark: SparkSession, data_dir: str) -> DataFrame:
     return components.co_location_components(_build(spark, data_dir).location)
 
 
+def nearest_competitor(spark: SparkSession, data_dir: str, date=None) -> DataFrame:
+    """Nearest other business of the same industry in a rebuilt month."""
+    return spatial.nearest_competitor(materialize(_rebuilt(_build(spark, data_dir), date)))
+
+
+def business_clusters(spark: SparkSession, data_dir: str, date=None, radius_m: float = 100.0
+                      ) -> DataFrame:
+    """Clusters of near businesses of one section in a rebuilt month."""
+    return spatial.business_clusters(materialize(_rebuilt(_build(spark, data_dir), date)),
+                                     radius_m)
+
+
+def industry_colocation(spark: SparkSession, data_dir: str, date=None) -> DataFrame:
+    """Industries that share addresses in a rebuilt month, compared with chance."""
+    return spatial.industry_colocation(_rebuilt(_build(spark, data_dir), date))
+
+
 # ------------------------------------------------------------------ look-ups
 
 def _lookups(spark: SparkSession, data_dir: str) -> DataFrame:
