@@ -135,9 +135,11 @@ def taxonomy_by_period(obs: DataFrame) -> DataFrame:
     When rows of one month disagree the greatest value wins (text by code
     point); NULL when the month never reports the field.  Grouping by
     (industry, period) first means the large industries are combined
-    map-side before any shuffle.
+    map-side before any shuffle.  The greatest text needs sorted rows, so only
+    the few different combinations of labels get that far.
     """
     return (obs.filter(F.col("ihk_branch_id").isNotNull())
+            .select("ihk_branch_id", "period", *TAXONOMY_VALUE_FIELDS).distinct()
             .groupBy("ihk_branch_id", "period")
             .agg(*[F.max(c).alias(c) for c in TAXONOMY_VALUE_FIELDS]))
 

@@ -17,9 +17,11 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from .. import schemas as S
 from ..operators import asof, changes, components, lookups, spatial
-from ..session import materialize, session_time_zone
+from ..session import fresh_work_dir, materialize, session_time_zone
 from ..sources import extracts
+from ..sources.store import RegisterStore
 from . import reports
 from .register import RegisterBuild
 
@@ -66,15 +68,28 @@ def clean_extract(spark: SparkSession, data_dir: str) -> DataFrame:
     return _build(spark, data_dir, materialize_obs=False).obs
 
 
-def reject_rows(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Lines that cannot be loaded, each with the first reason that applies."""
-    return _build(spark, data_dir, materialize_obs=False).rejects
+def _rejects(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Quarantined lines; the lines are cleaned once and stored for both of their uses."""
+    build = _build(spark, data_dir, materialize_obs=False)
+    build.materialize_lines = True
+    return build.rejects
+
+
+def reject_rows(spark: SparkSession, data_dir: str, root: str | None = None) -> DataFrame:
+    """Lines that cannot be loaded, each with the first reason that applies.
+
+    They are written to the ``rejects`` table of a store, one partition per
+    month, and returned as written.
+    """
+    store = RegisterStore(spark, root or fresh_work_dir(spark, "rejects"))
+    store.write_table(_rejects(spark, data_dir), "rejects", "period")
+    return store.read("rejects", S.REJECT_SCHEMA, "period").select(*S.REJECT_COLUMNS)
 
 
 def reject_summary_by_file(spark: SparkSession, data_dir: str) -> DataFrame:
     """Rejected lines per delivered file and reason."""
-    rejects = _build(spark, data_dir, materialize_obs=False).rejects
-    return rejects.groupBy("file_id", "period", "reason").agg(F.count(F.lit(1)).alias("lines"))
+    return (_rejects(spark, data_dir).groupBy("file_id", "period", "reason")
+            .agg(F.count(F.lit(1)).alias("lines")))
 
 
 def duplicate_id_report(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -161,7 +176,7 @@ def load_time_snapshots(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def list_snapshots(spark: SparkSession, data_dir: str) -> DataFrame:
     """Names of the monthly snapshots in the client's order."""
-    return reports.list_snapshots(_build(spark, data_dir).load_time_snapshots)
+    return reports.list_snapshots(_build(spark, data_dir, False).obs)
 
 
 def business_timeline(spark: SparkSession, data_dir: str, opendata_id: str | None = None
@@ -227,7 +242,9 @@ def entries_exits_by_section(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def entries_by_planning_area(spark: SparkSession, data_dir: str) -> DataFrame:
-    return reports.entries_by_planning_area(_build(spark, data_dir).load_time_snapshots)
+    build = _build(spark, data_dir)
+    return reports.entries_by_planning_area(build.load_time_snapshots,
+                                            reports.period_bounds(build.obs)[0])
 
 
 # ------------------------------------------------------------------ rebuilt-month reports

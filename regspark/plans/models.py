@@ -93,55 +93,44 @@ def exit_prediction(obs: DataFrame, snapshots: DataFrame, month=None) -> DataFra
 # ---------------------------------------------------------------------- size bands
 
 UNKNOWN_BAND = 15
-BAND_KEYS = [["branch_top_level_id", "business_type", "bezirk"],
-             ["branch_top_level_id", "business_type"], ["branch_top_level_id"]]
-
-
-def _band_table(known: DataFrame, keys: list[str], level: int) -> DataFrame:
-    """Most frequent known band per key combination (ties: smaller band)."""
-    counts = known.groupBy(*keys, "employees_range").agg(F.count(F.lit(1)).alias("n"))
-    cell = Window.partitionBy(*keys)
-    order = cell.orderBy(F.col("n").desc(), "employees_range")
-    return (counts.withColumn("_share", F.col("n") / F.sum("n").over(cell))
-            .withColumn("_r", F.row_number().over(order)).filter("_r = 1")
-            .select(*keys, F.col("employees_range").alias(f"band_{level}"),
-                    F.col("_share").alias(f"share_{level}")))
-
-
-def band_predictor(known: DataFrame):
-    """Tables of the most frequent band from fine to coarse business cells.
-
-    A business gets the band most common among known businesses of the same
-    section, type and district; with no such neighbours the same section and
-    type, then the section, then the whole register.  Each table is a
-    grouped count, so training is a few aggregations however large the
-    register is; the tables have one row per cell.  The register-wide band
-    is a single (band, share) pair.
+#: Cells of similar businesses, from coarse to fine.
+BAND_KEYS = [["branch_top_level_id"], ["branch_top_level_id", "business_type"],
+             ["branch_top_level_id", "business_type", "bezirk"]]
+
+
+def predict_bands(rows: DataFrame, known: DataFrame, weight: float = 100.0) -> DataFrame:
+    """Add the likeliest size band of each row's cell, with its estimated share.
+
+    A cell's bands are counted among the ``known`` businesses of the same
+    section, type and district.  Its shares start from those of the next coarser
+    cell, which count as ``weight`` businesses, so a cell with few known
+    businesses follows the coarser one and a full cell its own counts.
     """
-    tables = [_band_table(known, keys, i) for i, keys in enumerate(BAND_KEYS)]
-    overall = known.groupBy("employees_range").agg(F.count(F.lit(1)).alias("n"))
-    total = overall.agg(F.sum("n")).first()[0] or 0
-    top = overall.orderBy(F.col("n").desc(), "employees_range").first()
-    fallback = (top["employees_range"], top["n"] / total) if top else (None, None)
-    return tables, fallback
-
-
-def predict_bands(rows: DataFrame, predictor) -> DataFrame:
-    tables, (band_all, share_all) = predictor
-    out = rows
-    for level, (keys, table) in enumerate(zip(BAND_KEYS, tables)):
-        renamed = table.select(*[F.col(k).alias(f"_{k}_{level}") for k in keys],
-                               f"band_{level}", f"share_{level}")
-        cond = None
-        for k in keys:
-            c = F.col(k).eqNullSafe(F.col(f"_{k}_{level}"))
-            cond = c if cond is None else cond & c
-        out = out.join(renamed, cond, "left").drop(*[f"_{k}_{level}" for k in keys])
-    n = len(BAND_KEYS)
-    band = F.coalesce(*[F.col(f"band_{i}") for i in range(n)], F.lit(band_all))
-    share = F.coalesce(*[F.col(f"share_{i}") for i in range(n)], F.lit(share_all))
-    return out.select(*rows.columns, band.cast("int").alias("predicted_band"),
-                      share.cast("double").alias("confidence"))
+    finest = BAND_KEYS[-1]
+    overall = known.groupBy("employees_range").agg(F.count("*").alias("n"))
+    # one row per size band
+    bands = [(r["employees_range"], r["n"]) for r in overall.orderBy("employees_range").collect()]
+    total = sum(n for _, n in bands)
+    start = F.array(*(F.struct(F.lit(b).alias("band"), F.lit(n / total).alias("share"))
+                      for b, n in bands)).cast("array<struct<band:int,share:double>>")
+    cells = rows.select(*finest).distinct().select("*", F.inline(start))
+    for keys in BAND_KEYS:
+        counts = known.groupBy(*keys, F.col("employees_range").alias("band")).agg(
+            F.count("*").alias("n"))
+        sizes = counts.groupBy(*keys).agg(F.sum("n").alias("size"))
+        for table, on in ((counts, [*keys, "band"]), (sizes, keys)):
+            same = [F.col("c." + k).eqNullSafe(F.col("t." + k)) for k in on]
+            value = table.columns[-1]
+            cells = (cells.alias("c").join(table.alias("t"), same, "left")
+                     .select("c.*", F.coalesce("t." + value, F.lit(0)).alias(value)))
+        share = (F.col("n") + weight * F.col("share")) / (F.col("size") + weight)
+        cells = cells.select(*finest, "band", share.alias("share"))
+    best = cells.groupBy(*finest).agg(
+        F.max(F.struct("share", (-F.col("band")).alias("smaller"))).alias("best"))
+    same = [F.col("r." + k).eqNullSafe(F.col("b." + k)) for k in finest]
+    return rows.alias("r").join(best.alias("b"), same, "left").select(
+        "r.*", (-F.col("best.smaller")).alias("predicted_band"),
+        F.col("best.share").alias("confidence"))
 
 
 def size_band_imputation(snapshot: DataFrame) -> DataFrame:
@@ -149,7 +138,7 @@ def size_band_imputation(snapshot: DataFrame) -> DataFrame:
     known = snapshot.filter(F.col("employees_range") != UNKNOWN_BAND)
     unknown = snapshot.filter(F.col("employees_range") == UNKNOWN_BAND) \
         .select("opendata_id", "branch_top_level_id", "business_type", "bezirk")
-    return predict_bands(unknown, band_predictor(known)).select(
+    return predict_bands(unknown, known).select(
         "opendata_id", "predicted_band", "confidence")
 
 
@@ -161,7 +150,7 @@ def band_holdout_accuracy(snapshot: DataFrame, fraction: float = 0.2, seed: int
     held = known.filter(u < fraction)
     train = known.filter(u >= fraction)
     pred = predict_bands(held.select("opendata_id", "branch_top_level_id", "business_type",
-                                     "bezirk", "employees_range"), band_predictor(train))
+                                     "bezirk", "employees_range"), train)
     majority = train.groupBy("employees_range").count().orderBy(
         F.col("count").desc(), "employees_range").first()[0]
     row = pred.agg(F.avg((F.col("predicted_band") == F.col("employees_range")).cast("double")),

@@ -115,12 +115,12 @@ def entries_exits_by_section(snapshots: DataFrame, business: DataFrame) -> DataF
             .filter((F.col("entries") > 0) | (F.col("exits") > 0)))
 
 
-def entries_by_planning_area(snapshots: DataFrame) -> DataFrame:
+def entries_by_planning_area(snapshots: DataFrame, first) -> DataFrame:
     """New businesses per year, district and planning area.
 
-    The first month with accepted rows is left out: everything is new there.
+    ``first``, the first month with accepted rows, is left out: everything is
+    new there.
     """
-    first, _ = period_bounds(snapshots)
     new = snapshots.filter((F.col("period") == F.col("created_on"))
                            & (F.col("period") != F.lit(first)))
     return (new
@@ -128,9 +128,13 @@ def entries_by_planning_area(snapshots: DataFrame) -> DataFrame:
             .agg(F.count(F.lit(1)).alias("entries")))
 
 
-def list_snapshots(snapshots: DataFrame) -> DataFrame:
-    """Snapshot names ``state_MM_YYYY`` in text order (month before year)."""
-    return (snapshots.select("period").distinct()
+def list_snapshots(obs: DataFrame) -> DataFrame:
+    """Snapshot names ``state_MM_YYYY`` in text order (month before year).
+
+    A month has a snapshot when it has accepted observations, so their periods
+    are enough.
+    """
+    return (obs.select("period").distinct()
             .select(F.concat(F.lit("state_"), F.date_format("period", "MM_yyyy"))
                     .alias("tablename"))
             .orderBy("tablename"))

@@ -9,6 +9,8 @@ line to its file's period and decide which file is in force for a period.
 
 from __future__ import annotations
 
+import datetime as dt
+
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
@@ -23,15 +25,14 @@ def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
     return spark.read.parquet(f"{data_dir.rstrip('/')}/{name}.parquet")
 
 
-def read_extract_rows(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Extract lines with a stable line identity.
+def with_line_id(rows: DataFrame) -> DataFrame:
+    """Add a stable identity to lines read from Parquet files.
 
     ``line_id`` is (hash of the Parquet file path, row index in that file):
     deterministic across task retries, so choosing one line among exact
     repeats gives the same answer if a stage is recomputed after an executor
     loss.
     """
-    rows = read_table(spark, data_dir, "extract_rows")
     return rows.select(
         "*",
         F.struct(F.xxhash64(F.col("_metadata.file_path")).alias("file"),
@@ -39,6 +40,11 @@ def read_extract_rows(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
+def read_extract_rows(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Extract lines with a stable line identity (see :func:`with_line_id`)."""
+    return with_line_id(read_table(spark, data_dir, "extract_rows"))
+
+
 def read_extract_files(spark: SparkSession, data_dir: str) -> DataFrame:
     return read_table(spark, data_dir, "extract_files")
 
@@ -70,14 +76,29 @@ def file_period(file_name: Column, arrived_at: Column, session_tz: str = "UTC")
     return F.when(month != F.lit(""), named).otherwise(fallback)
 
 
+def give_months(files: DataFrame, months: dict[int, dt.date | str] | None) -> DataFrame:
+    """State by hand which month single files hold, by file id.
+
+    A given month overrides the file's name and arrival time wherever the
+    result is used as the table of files.
+    """
+    given = F.lit(None).cast("date")
+    for file_id, month in (months or {}).items():
+        given = F.when(F.col("file_id") == file_id,
+                       F.trunc(F.lit(str(month)).cast("date"), "month")).otherwise(given)
+    return files.withColumn("given_month", given)
+
+
 def with_periods(files: DataFrame, session_tz: str = "UTC") -> DataFrame:
     """Files with ``period`` and ``effective``: the latest-arriving file of a
     period is in force, earlier deliveries for it are superseded.
 
     The files table has one row per delivery, so this window is tiny.
     """
-    dated = files.withColumn("period", file_period(F.col("file_name"), F.col("arrived_at"),
-                                                   session_tz))
+    period = file_period(F.col("file_name"), F.col("arrived_at"), session_tz)
+    if "given_month" in files.columns:
+        period = F.coalesce("given_month", period)
+    dated = files.withColumn("period", period)
     latest = Window.partitionBy("period").orderBy(F.col("arrived_at").desc(),
                                                   F.col("file_id").desc())
     return dated.withColumn("effective", F.row_number().over(latest) == 1)

@@ -253,9 +253,9 @@ def test_components_match_union_find(tables):
             == smallest[find(node)]
 
 
-def test_band_imputation_beats_nothing(tables):
+def test_band_imputation_is_no_worse_than_the_most_common_band(tables):
     accuracy, majority = models.band_holdout_accuracy(tables["snap"])
-    assert 0.0 <= accuracy <= 1.0 and 0.0 <= majority <= 1.0
+    assert accuracy >= majority > 0
     imputed = models.size_band_imputation(tables["snap"]).toPandas()
     unknown = (tables["snap_pd"].employees_range == 15).sum()
     assert len(imputed) == unknown
