@@ -2,12 +2,14 @@
 
 from __future__ import annotations
 
+import os
+
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from ..session import materialize
-from . import (decontaminate, license_scan, line_dedup, ngram_join, quality_rules, sharding,
-               source_mix, substring_dedup, url_filter)
+from . import (decontaminate, fill_middle, license_scan, line_dedup, ngram_join, quality_rules,
+               sharding, source_mix, substring_dedup, token_alignment, url_filter)
 from .words import BLANKS, split_words
 
 #: Rules of the crawl: host, path, verdict.
@@ -109,3 +111,25 @@ def find_benchmark_items(spark: SparkSession, data_dir: str) -> DataFrame:
 def find_repeated_document_lines(spark: SparkSession, data_dir: str) -> DataFrame:
     """Lines of every document that repeat a line elsewhere or higher up."""
     return line_dedup.find_repeated_lines(read_table(spark, data_dir, "documents"))
+
+
+def align_document_tokens(spark: SparkSession, data_dir: str, tokenizer_dir: str | None = None
+                          ) -> DataFrame:
+    """How the tokens of two public tokenizers correspond in every document."""
+    folder = tokenizer_dir or os.environ["TOKENIZER_DIR"]
+    docs = read_table(spark, data_dir, "documents").select("doc_id", "text")
+    aligned = token_alignment.align_tokens(docs, os.path.join(folder, "byte_bpe_50k.json"),
+                                           os.path.join(folder, "piece_bpe_32k.model"))
+    digest = F.when(F.col("groups") == "", "").otherwise(F.sha2("groups", 256))
+    scored = token_alignment.score_links(aligned.withColumn("groups_sha256", digest).drop("groups"))
+    return scored.select("doc_id", *token_alignment.COUNTS, "n_best", "count_sum", "groups_sha256")
+
+
+def rearrange_documents(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every document cut at lines for training on filling in the middle."""
+    docs = read_table(spark, data_dir, "documents").select("doc_id", "text")
+    rearranged = fill_middle.rearrange_texts(docs)
+    restored = fill_middle.restore_text(F.col("output"), F.col("form"))
+    return rearranged.select("doc_id", F.col("n_units").alias("n"), "form", "prefix_chars",
+                             "middle_chars", F.sha2("output", 256).alias("output_sha256"),
+                             F.sha2(restored, 256).alias("restored_sha256"))
