@@ -23,6 +23,8 @@ _CLASSES[0x0A] = BREAK
 #: their ends instead.
 UNIT_STARTS = {"character": [INSIDE, START, BLANK, BREAK], "word": [START], "line": None}
 MARKS = ("<P>", "<S>", "<M>")
+#: Bytes of text that a task cuts at a time.
+BATCH = 4 << 20
 
 
 def rearrange_texts(docs: DataFrame, key: str = "doc_id", text: str = "text",
@@ -87,7 +89,7 @@ def _cutter(unit: str):
         rows = pa.RecordBatch.from_arrays([texts, first, second], ["text", "first", "second"])
         found = [_cut_texts([t.as_py() for t in part["text"].cast(pa.binary())],
                             part["first"].to_numpy(), part["second"].to_numpy(), starts)
-                 for part in by_text_size([rows])]
+                 for part in by_text_size([rows], most=BATCH)]
         columns = [np.concatenate(c) for c in zip(*found)] or [np.zeros(0, np.int64)] * 3
         return pa.StructArray.from_arrays([pa.array(c, pa.int64()) for c in columns],
                                           ["n_units", "prefix_chars", "middle_chars"])

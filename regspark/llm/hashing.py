@@ -39,12 +39,12 @@ def _powers(n: int) -> tuple[np.ndarray, np.ndarray]:
     return both[0], both[1]
 
 
-def by_text_size(batches: Iterator[pa.RecordBatch], text: str = "text"
+def by_text_size(batches: Iterator[pa.RecordBatch], text: str = "text", most: int = BATCH_TEXT
                  ) -> Iterator[pa.RecordBatch]:
-    """Cut batches so that each has about ``BATCH_TEXT`` bytes in column ``text``, or one row."""
+    """Cut batches so that each has about ``most`` bytes in column ``text``, or one row."""
     for batch in batches:
         sizes = pc.fill_null(pc.binary_length(batch[text]), 0).to_numpy(zero_copy_only=False)
-        part = np.cumsum(sizes, dtype=np.int64) // BATCH_TEXT
+        part = np.cumsum(sizes, dtype=np.int64) // most
         cuts = [0, *np.flatnonzero(np.diff(part)) + 1, len(part)]
         for start, end in zip(cuts[:-1], cuts[1:]):
             yield batch.slice(start, end - start)

@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 
 from ..session import materialize
 from . import (decontaminate, fill_middle, license_scan, line_dedup, ngram_join, quality_rules,
-               sharding, source_mix, substring_dedup, token_alignment, url_filter)
+               sharding, source_mix, substring_dedup, token_alignment, toxicity, url_filter)
 from .words import BLANKS, split_words
 
 #: Rules of the crawl: host, path, verdict.
@@ -133,3 +133,13 @@ def rearrange_documents(spark: SparkSession, data_dir: str) -> DataFrame:
     return rearranged.select("doc_id", F.col("n_units").alias("n"), "form", "prefix_chars",
                              "middle_chars", F.sha2("output", 256).alias("output_sha256"),
                              F.sha2(restored, 256).alias("restored_sha256"))
+
+
+def score_document_toxicity(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Toxicity of every document; a fifth of them is never trained on."""
+    held_out = F.crc32(F.col("doc_id").cast("string").cast("binary")) % 5 == 0
+    docs = read_table(spark, data_dir, "documents").select("doc_id", "text")
+    labels = read_table(spark, data_dir, "labels").where(~held_out)
+    scored = toxicity.score_texts(docs, toxicity.fit_toxicity(docs, labels))
+    return scored.select("doc_id", held_out.alias("held_out"), "score",
+                         (F.col("score") >= 0.5).cast("int").alias("predicted"))

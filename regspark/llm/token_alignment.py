@@ -23,6 +23,8 @@ REMEMBERED_PIECES = 300_000
 TOGETHER = 20_000
 #: Most token pairs that are broadcast with their counts.
 BROADCAST_PAIRS = 400_000
+#: Bytes of text that a task aligns at a time.
+BATCH = 4 << 20
 COUNTS = ["n_a", "n_b", "n_groups", "n_links"]
 
 
@@ -230,7 +232,7 @@ def split_pieces(text: str) -> list[str]:
 def _align(batches: Iterator[pa.RecordBatch], byte_tokenizer: str, piece_tokenizer: str
            ) -> Iterator[pa.RecordBatch]:
     aligner = _aligner(byte_tokenizer, piece_tokenizer)
-    for batch in by_text_size(batches, "aligned_text"):
+    for batch in by_text_size(batches, "aligned_text", BATCH):
         pieces = [split_pieces(t.as_py() or "") for t in batch["aligned_text"]]
         aligner.learn(pieces)
         *counts, groups, links, times = zip(*map(aligner.align, pieces))
