@@ -9,7 +9,7 @@ from functools import lru_cache, partial
 import numpy as np
 import pandas as pd
 import pyarrow as pa
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import DataFrame, GroupedData, Window
 from pyspark.sql import functions as F
 
 from ..operators.components import connected_components
@@ -39,23 +39,25 @@ def group_similar(docs: DataFrame, width: int = 5, percent: int = 80, key: str =
        candidates; no link is lost.
     3. Connected candidates of a band meet in tiles.  There, signatures of one
        bit per hashed shingle (flipped by each) bound the overlap of two sets from
-       above, and pairs that pass are intersected exactly.  A pair that is
+       above.  Signatures meet first; only sets that could have a partner send
+       their shingles, and pairs that pass are intersected exactly.  A pair that is
        already connected is skipped, so a large group of near copies costs one
        link per member.  Large tiles are split into blocks that meet in pairs.
     """
     texts = docs.select(F.col(key).alias("doc"), F.col(text).cast("string").alias("text"))
     described = texts.mapInArrow(
         partial(_describe, width=width, percent=percent),
-        f"doc {dict(texts.dtypes)['doc']}, n_shingles long, set_id long, parts array<long>, "
-        "near array<long>")
+        f"doc {dict(texts.dtypes)['doc']}, n_shingles long, set_id long, signature binary, "
+        "parts array<long>, near array<long>")
     # the parts are many and needed once: shuffle them as they come instead of storing them
     candidates = connected_components(_sharing_a_part(described))
-    sets = materialize(described.select("doc", "n_shingles", "set_id"))
+    sets = materialize(described.select("doc", "n_shingles", "set_id", "signature"))
     known = sets.where("doc is not null and n_shingles > 0").groupBy("set_id").agg(
         F.min("doc").alias("doc"), F.first("n_shingles").alias("n_shingles"))
     chosen = (known.join(candidates, F.col("set_id") == F.col("node"))
               .select("doc", "set_id", "n_shingles", F.col("component").alias("pool")))
-    links = _compare(texts, materialize(chosen), width, percent)
+    likely = _with_partner(materialize(chosen), sets.select("doc", "set_id", "signature"), percent)
+    links = _compare(texts, materialize(likely), width, percent)
     joined = connected_components(links)
     group = F.coalesce("component", "set_id")
     named = (known.join(joined, F.col("set_id") == F.col("node"), "left")
@@ -86,8 +88,8 @@ def _sharing_a_part(sets: DataFrame) -> DataFrame:
             .where("set_id != near"))
 
 
-def _compare(texts: DataFrame, chosen: DataFrame, width: int, percent: int) -> DataFrame:
-    """Links between the chosen sets (``pool`` tells which may be linked)."""
+def _in_tiles(chosen: DataFrame, percent: int) -> DataFrame:
+    """Rows for the tiles of every set, with the number of blocks of each tile."""
     band = F.floor(F.log(F.col("n_shingles") + 0.5) / math.log(GROWTH)).cast("int")
     next_low = F.ceil(F.pow(F.lit(GROWTH), F.col("band") + 1) - 0.5)
     reaches_up = 100 * F.col("n_shingles") >= percent * next_low
@@ -96,24 +98,42 @@ def _compare(texts: DataFrame, chosen: DataFrame, width: int, percent: int) -> D
     sizes = placed.groupBy("pool", "tile").agg(F.greatest(
         F.ceil(F.sum("n_shingles") / TILE_SHINGLES),
         F.ceil(F.count("*") / TILE_SETS)).alias("blocks"), F.count("*").alias("members"))
-    tiles = (placed.join(sizes.where("members > 1").drop("members"), ["pool", "tile"])
-             .groupBy("doc", "set_id")
+    return placed.join(sizes.where("members > 1").drop("members"), ["pool", "tile"])
+
+
+def _meet(sets: DataFrame, values: list[str]) -> GroupedData:
+    """Group sets by the pairs of blocks in which they meet."""
+    own = F.pmod(F.xxhash64("set_id"), F.col("blocks"))
+    return (sets.withColumn("own", own)
+            .withColumn("other", F.explode(F.sequence(F.lit(0), F.col("blocks") - 1)))
+            .select("set_id", *values, "pool", "tile", F.least("own", "other").alias("low"),
+                    F.greatest("own", "other").alias("high"))
+            .groupBy("pool", "tile", "low", "high"))
+
+
+def _with_partner(chosen: DataFrame, signatures: DataFrame, percent: int) -> DataFrame:
+    """The chosen sets whose signature allows a link with another one's."""
+    def find(tile: pd.DataFrame) -> pd.DataFrame:
+        return _possible(tile, percent)
+
+    signed = _in_tiles(chosen, percent).join(signatures, ["doc", "set_id"])
+    found = _meet(signed, ["n_shingles", "signature"]).applyInPandas(find, "set_id long")
+    return chosen.join(found.distinct(), "set_id", "left_semi")
+
+
+def _compare(texts: DataFrame, chosen: DataFrame, width: int, percent: int) -> DataFrame:
+    """Links between the chosen sets (``pool`` tells which may be linked)."""
+    tiles = (_in_tiles(chosen, percent).groupBy("doc", "set_id")
              .agg(F.collect_list(F.struct("pool", "tile", "blocks")).alias("tiles")))
     # the chosen sets grow with the corpus: never broadcast them
     found = texts.join(tiles.hint("merge"), "doc").mapInArrow(
         partial(_sets_again, width=width),
         "set_id long, shingles array<long>, tiles array<struct<pool:long,tile:int,blocks:long>>")
-    own = F.pmod(F.xxhash64("set_id"), F.col("blocks"))
-    meeting = (found.select("set_id", "shingles", F.inline("tiles"))
-               .withColumn("own", own)
-               .withColumn("other", F.explode(F.sequence(F.lit(0), F.col("blocks") - 1)))
-               .select("set_id", "shingles", "pool", "tile",
-                       F.least("own", "other").alias("low"), F.greatest("own", "other").alias("high")))
 
     def link(tile: pd.DataFrame) -> pd.DataFrame:
         return _link_tile(tile, percent)
 
-    return meeting.groupBy("pool", "tile", "low", "high").applyInPandas(
+    return _meet(found.select("set_id", "shingles", F.inline("tiles")), ["shingles"]).applyInPandas(
         link, "set_id long, near long")
 
 
@@ -138,6 +158,7 @@ def _describe(batches: Iterator[pa.RecordBatch], width: int, percent: int
         rows = []
         for shingles in _shingle_sets(batch, width):
             set_id, parts, near = _set_id(shingles) if len(shingles) else None, [], set()
+            signature = signature_of(shingles).tobytes()
             if set_id is not None and set_id not in seen:
                 seen.add(set_id)
                 for part in part_keys(shingles, percent).tolist():
@@ -146,16 +167,33 @@ def _describe(batches: Iterator[pa.RecordBatch], width: int, percent: int
                         parts.append(part)
                     else:
                         near.add(owner)
-            rows.append((len(shingles), set_id, parts, list(near)))
+            rows.append((len(shingles), set_id, signature, parts, list(near)))
             if len(owners) > REMEMBERED_KEYS:
                 owners.clear()
                 seen.clear()
-        counts, ids, parts, near = zip(*rows) if rows else ((), (), (), ())
+        counts, ids, signatures, parts, near = zip(*rows) if rows else ((), (), (), (), ())
         longs = pa.list_(pa.int64())
         yield pa.RecordBatch.from_arrays(
             [batch["doc"], pa.array(counts, pa.int64()), pa.array(ids, pa.int64()),
-             pa.array(parts, longs), pa.array(near, longs)],
-            ["doc", "n_shingles", "set_id", "parts", "near"])
+             pa.array(signatures, pa.binary()), pa.array(parts, longs), pa.array(near, longs)],
+            ["doc", "n_shingles", "set_id", "signature", "parts", "near"])
+
+
+def signature_of(shingles: np.ndarray, n_bits: int | None = None) -> np.ndarray:
+    """Bits in words of 64, each flipped by every shingle with its hash.
+
+    By default there are two to four bits for a shingle.  Halves of a signature
+    combine to the shorter one of the same set.
+    """
+    n_bits = n_bits or 128 << (len(shingles) // 64).bit_length()
+    flips = np.bincount((shingles % np.uint64(n_bits)).astype(np.int64), minlength=n_bits)
+    return np.packbits(flips & 1, bitorder="little").view(np.uint64)
+
+
+def _could_link(percent: int, both: np.ndarray, differ: np.ndarray) -> np.ndarray:
+    """Whether sets of ``both`` shingles together may be linked, by their differing bits."""
+    # shared <= (both - differing bits) / 2, and linked: (100 + percent) * shared >= percent * both
+    return (100 + percent) * (both - differ) >= 2 * percent * both
 
 
 @lru_cache(None)
@@ -211,6 +249,23 @@ def _sets_again(batches: Iterator[pa.RecordBatch], width: int) -> Iterator[pa.Re
              batch["tiles"].take(at)], ["set_id", "shingles", "tiles"])
 
 
+def _possible(tile: pd.DataFrame, percent: int) -> pd.DataFrame:
+    """Sets of a tile whose signature allows a link with another one's."""
+    tile = tile.drop_duplicates("set_id").sort_values("n_shingles")
+    sizes = tile["n_shingles"].to_numpy()
+    signatures = [np.frombuffer(s, np.uint64) for s in tile["signature"]]
+    n_words = min(map(len, signatures))
+    signatures = np.stack([np.bitwise_xor.reduce(s.reshape(-1, n_words)) for s in signatures])
+    found = np.zeros(len(sizes), bool)
+    for i in range(1, len(sizes)):
+        low = np.searchsorted(sizes[:i], math.ceil(percent * sizes[i] / 100))
+        differ = np.bitwise_count(signatures[low:i] ^ signatures[i]).sum(axis=1, dtype=np.int64)
+        partners = _could_link(percent, sizes[low:i] + sizes[i], differ)
+        found[low:i] |= partners
+        found[i] = partners.any()
+    return tile.loc[found, ["set_id"]]
+
+
 def _link_tile(tile: pd.DataFrame, percent: int) -> pd.DataFrame:
     """Enough links between the sets of a tile to connect all that are linked."""
     tile = tile.drop_duplicates("set_id")
@@ -219,18 +274,14 @@ def _link_tile(tile: pd.DataFrame, percent: int) -> pd.DataFrame:
     ids = tile["set_id"].to_numpy()[order]
     sizes = np.array([len(s) for s in sets])
     n_bits = 64 << max(0, int(sizes[-1] // 64).bit_length())
-    signatures = np.zeros((len(sets), n_bits // 64), np.uint64)
-    for own, shingles in zip(signatures, sets):
-        odd = np.flatnonzero(np.bincount((shingles % np.uint64(n_bits)).astype(np.int64)) & 1)
-        np.bitwise_xor.at(own, odd // 64, np.uint64(1) << (odd % 64).astype(np.uint64))
+    signatures = np.stack([signature_of(s, n_bits) for s in sets])
     group, links = np.arange(len(sets)), []
     for i in range(1, len(sets)):
         low = np.searchsorted(sizes[:i], math.ceil(percent * sizes[i] / 100))
         apart = low + np.flatnonzero(group[low:i] != group[i])
         both = sizes[apart] + sizes[i]
-        # shared <= (both - differing bits) / 2, and linked: (100 + percent) * shared >= percent * both
         differ = np.bitwise_count(signatures[apart] ^ signatures[i]).sum(axis=1, dtype=np.int64)
-        apart = apart[(100 + percent) * (both - differ) >= 2 * percent * both]
+        apart = apart[_could_link(percent, both, differ)]
         while len(apart):
             j, apart = apart[-1], apart[:-1]
             shared = len(np.intersect1d(sets[i], sets[j], assume_unique=True))
