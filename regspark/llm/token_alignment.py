@@ -17,14 +17,14 @@ from pyspark.sql import types as T
 from ..session import materialize
 from .hashing import by_text_size
 
-#: Pieces of text whose tokens a worker remembers before it starts over.
+#: Pieces of text whose tokens a worker remembers before it forgets rare ones.
 REMEMBERED_PIECES = 300_000
 #: New pieces are tokenized together in texts of about so many characters.
 TOGETHER = 20_000
 #: Most token pairs that are broadcast with their counts.
 BROADCAST_PAIRS = 400_000
 #: Bytes of text that a task aligns at a time.
-BATCH = 4 << 20
+BATCH = 2 << 20
 COUNTS = ["n_a", "n_b", "n_groups", "n_links"]
 
 
@@ -120,19 +120,33 @@ class _Aligner:
             for i in range(len(self.b))]
         self.a_sizes, self.b_sizes = (np.array([len(x) for x in t], np.int64)
                                       for t in (self.a_bytes, self.b_bytes))
-        self.forget()
-
-    def forget(self) -> None:
         self.numbers: dict[str, int] = {}
         self.groups: list[str | None] = []
         self.counts = np.zeros((0, 4), np.int64)
         self.ends = np.zeros(1, np.int64)
         self.links = np.zeros(0, np.int64)
+        self.n_texts = np.zeros(0, np.int64)
+
+    def forget_rare(self) -> None:
+        """Keep the pieces that most texts had, a third of the most remembered."""
+        kept = np.sort(np.argsort(-self.n_texts, kind="stable")[:REMEMBERED_PIECES // 3])
+        self.links = self.links[self._places(kept)]
+        self.counts, self.n_texts = self.counts[kept], self.n_texts[kept] // 2
+        self.ends = np.append(0, np.cumsum(self.counts[:, 3]))
+        pieces = list(self.numbers)
+        self.numbers = {pieces[i]: n for n, i in enumerate(kept.tolist())}
+        self.groups = [self.groups[i] for i in kept.tolist()]
+
+    def _places(self, numbers: np.ndarray) -> np.ndarray:
+        """Where the links of some pieces are."""
+        sizes = self.counts[numbers, 3]
+        before = np.cumsum(sizes) - sizes
+        return np.repeat(self.ends[numbers] - before, sizes) + np.arange(sizes.sum())
 
     def learn(self, texts: list[list[str]]) -> None:
         """Align the pieces of the texts that aren't known yet."""
         if len(self.numbers) > REMEMBERED_PIECES:
-            self.forget()
+            self.forget_rare()
         new = list({p for pieces in texts for p in pieces}.difference(self.numbers))
         if not new:
             return
@@ -144,11 +158,14 @@ class _Aligner:
                 size = 0
             batches[-1].append(piece)
             # a text's last piece may end with a blank, which a space after it would change
-            size += len(piece) + 1 if piece and not piece[-1].isspace() else TOGETHER + 1
-        aligned = self._align_batches(batches)
+            size += len(piece) + 1 if not piece[-1].isspace() else TOGETHER + 1
+        # token objects are large: hold those of a few texts at a time
+        aligned = [found for i in range(0, len(batches), 4)
+                   for found in self._align_batches(batches[i:i + 4])]
         self.counts = np.concatenate([self.counts, *(a[0] for a in aligned)])
         self.links = np.concatenate([self.links, *(a[1] for a in aligned)])
         self.ends = np.concatenate([[0], np.cumsum(self.counts[:, 3])])
+        self.n_texts = np.append(self.n_texts, np.zeros(len(new), np.int64))
         self.groups.extend(chain.from_iterable(a[2] for a in aligned))
 
     def _align_batches(self, batches: list[list[str]]) -> list[tuple]:
@@ -157,11 +174,12 @@ class _Aligner:
         in_b = self.b.encode([t[1:] for t in texts], return_type="proto", num_threads=1)
         aligned = []
         for batch, text, a, b in zip(batches, texts, in_a, in_b):
-            data, a_ids, b_ids = text.encode(), a.ids, [p.id for p in b.pieces]
+            data, a_ids = text.encode(), a.ids
+            b_ids, b_ends = zip(*((p.id, p.end) for p in b.pieces))
             if all(b"".join(map(table.__getitem__, ids)) == data
                    for table, ids in ((self.a_bytes, a_ids), (self.b_bytes, b_ids))):
                 aligned.append(self._align(batch, data, np.array(a_ids), a.offsets,
-                                           np.array(b_ids), [p.end for p in b.pieces]))
+                                           np.array(b_ids), np.array(b_ends)))
             elif len(batch) > 1:  # find the pieces that a tokenizer changes
                 aligned.extend(self._align_batches([[p] for p in batch]))
             else:
@@ -169,7 +187,7 @@ class _Aligner:
         return aligned
 
     def _align(self, batch: list[str], data: bytes, a_ids: np.ndarray, offsets: list,
-               b_ids: np.ndarray, b_ends: list[int]) -> tuple:
+               b_ids: np.ndarray, b_ends: np.ndarray) -> tuple:
         # A's offsets count characters, and tokens that share one overlap there
         leads = np.flatnonzero((np.frombuffer(data, np.uint8) & 0xC0) != 0x80)
         byte_at = np.append(leads, len(data))
@@ -178,7 +196,7 @@ class _Aligner:
         a_ends = np.where(shared, np.cumsum(self.a_sizes[a_ids]), byte_at[spans[:, 1]])
         # B's spans leave out the added space, and a byte token's may be empty
         b_ends = np.where(self.b_falls_back[b_ids], np.cumsum(self.b_sizes[b_ids]),
-                          np.array(b_ends) + 1)
+                          b_ends + 1)
 
         a_starts = np.append(0, a_ends[:-1])
         first = np.searchsorted(b_ends, a_starts, "right")
@@ -206,9 +224,9 @@ class _Aligner:
         groups = [self.groups[i] for i in numbers.tolist()]
         if not pieces or None in groups:
             return 0, 0, 0, 0, "", np.zeros(0, np.int64), np.zeros(0, np.int64)
-        counts, sizes = self.counts[numbers].sum(axis=0), self.counts[numbers, 3]
-        places = np.repeat(self.ends[numbers] - np.cumsum(sizes) + sizes, sizes)
-        links, times = np.unique(self.links[places + np.arange(len(places))], return_counts=True)
+        self.n_texts[numbers] += 1
+        counts = self.counts[numbers].sum(axis=0)
+        links, times = np.unique(self.links[self._places(numbers)], return_counts=True)
         return *counts.tolist(), ";".join(groups), links, times
 
 
@@ -221,12 +239,17 @@ _SPACE_AFTER_BLANK = re.compile(r"\s ")
 
 
 def split_pieces(text: str) -> list[str]:
-    """Pieces of a text without the space before each; none for an empty text."""
+    """Pieces of a text without the space before each; none for an empty text.
+
+    A space at the text's end stays with the last piece.
+    """
     if not text:
         return []
     if text[0] != " " and not _SPACE_AFTER_BLANK.search(text):
-        return text.split(" ")
-    return [p[1:] for p in re.split(r"(?<=\S)(?= )", " " + text)]
+        pieces = text.split(" ")
+    else:
+        pieces = [p[1:] for p in re.split(r"(?<=\S)(?= )", " " + text)]
+    return pieces if pieces[-1] else [*pieces[:-2], pieces[-2] + " "]
 
 
 def _align(batches: Iterator[pa.RecordBatch], byte_tokenizer: str, piece_tokenizer: str
