@@ -20,6 +20,8 @@ GROWTH = 1.5  # sizes in a band differ by less than this factor
 REMEMBERED_KEYS = 1_000_000
 TILE_SHINGLES = 4_000_000
 TILE_SETS = 4_000
+#: Signatures are about fifty times smaller than shingles, so more of them meet at once.
+TILE_SIGNATURES = 32_000
 
 
 def group_similar(docs: DataFrame, width: int = 5, percent: int = 80, key: str = "doc_id",
@@ -88,7 +90,7 @@ def _sharing_a_part(sets: DataFrame) -> DataFrame:
             .where("set_id != near"))
 
 
-def _in_tiles(chosen: DataFrame, percent: int) -> DataFrame:
+def _in_tiles(chosen: DataFrame, percent: int, shingles: int, sets: int) -> DataFrame:
     """Rows for the tiles of every set, with the number of blocks of each tile."""
     band = F.floor(F.log(F.col("n_shingles") + 0.5) / math.log(GROWTH)).cast("int")
     next_low = F.ceil(F.pow(F.lit(GROWTH), F.col("band") + 1) - 0.5)
@@ -96,8 +98,8 @@ def _in_tiles(chosen: DataFrame, percent: int) -> DataFrame:
     placed = chosen.withColumn("band", band).withColumn("tile", F.explode(
         F.when(reaches_up, F.array("band", F.col("band") + 1)).otherwise(F.array("band"))))
     sizes = placed.groupBy("pool", "tile").agg(F.greatest(
-        F.ceil(F.sum("n_shingles") / TILE_SHINGLES),
-        F.ceil(F.count("*") / TILE_SETS)).alias("blocks"), F.count("*").alias("members"))
+        F.ceil(F.sum("n_shingles") / shingles),
+        F.ceil(F.count("*") / sets)).alias("blocks"), F.count("*").alias("members"))
     return placed.join(sizes.where("members > 1").drop("members"), ["pool", "tile"])
 
 
@@ -116,14 +118,15 @@ def _with_partner(chosen: DataFrame, signatures: DataFrame, percent: int) -> Dat
     def find(tile: pd.DataFrame) -> pd.DataFrame:
         return _possible(tile, percent)
 
-    signed = _in_tiles(chosen, percent).join(signatures, ["doc", "set_id"])
+    tiles = _in_tiles(chosen, percent, 50 * TILE_SHINGLES, TILE_SIGNATURES)
+    signed = tiles.join(signatures, ["doc", "set_id"])
     found = _meet(signed, ["n_shingles", "signature"]).applyInPandas(find, "set_id long")
     return chosen.join(found.distinct(), "set_id", "left_semi")
 
 
 def _compare(texts: DataFrame, chosen: DataFrame, width: int, percent: int) -> DataFrame:
     """Links between the chosen sets (``pool`` tells which may be linked)."""
-    tiles = (_in_tiles(chosen, percent).groupBy("doc", "set_id")
+    tiles = (_in_tiles(chosen, percent, TILE_SHINGLES, TILE_SETS).groupBy("doc", "set_id")
              .agg(F.collect_list(F.struct("pool", "tile", "blocks")).alias("tiles")))
     # the chosen sets grow with the corpus: never broadcast them
     found = texts.join(tiles.hint("merge"), "doc").mapInArrow(

@@ -58,6 +58,7 @@ def test_equals_comparison_of_all_pairs(spark, width, percent):
 
 def test_large_groups_are_split_over_tiles(spark, monkeypatch):
     monkeypatch.setattr("regspark.llm.ngram_join.TILE_SETS", 7)
+    monkeypatch.setattr("regspark.llm.ngram_join.TILE_SIGNATURES", 5)
     rows = corpus(9)
     docs = spark.createDataFrame(rows, "doc_id long, text string")
     found = {r.doc_id: (r.n_shingles, r.component_id) for r in group_similar(docs, 3, 80).collect()}
