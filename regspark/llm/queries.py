@@ -44,8 +44,8 @@ def mix_to_weights(spark: SparkSession, data_dir: str) -> DataFrame:
     mixed = source_mix.mix_sources(docs, targets)
     return (mixed.join(targets.withColumnRenamed("source", "own"),
                        F.col("source").eqNullSafe(F.col("own")))
-            .select("doc_id", "source", "size", "source_size", "target",
-                    (F.col("copies") * F.col("size")).alias("taken")))
+            .select("doc_id", "size", "source_size", "target",
+                    (F.col("copies") * F.col("size")).alias("taken"), "source"))
 
 
 def judge_page_urls(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+import math
+import random
 from collections import deque
 from collections.abc import Iterator
 
@@ -12,8 +14,9 @@ from pyspark.sql import functions as F
 from ..session import materialize
 
 
-#: Documents of a source that are left for the landing.
+#: Documents of a source that are decided together at its end, and how often that is tried.
 LANDING = 24
+TRIALS = 64
 
 
 def weighted_targets(sizes: DataFrame, most: float = 3.0) -> DataFrame:
@@ -49,9 +52,11 @@ def mix_sources(docs: DataFrame, targets: DataFrame, key: str = "doc_id",
 
     Those probabilities are moved to 0 or 1 three at a time along the one
     direction that keeps both their sum (documents) and their size-weighted sum
-    (tokens), so both totals hold exactly.  The two documents that stay undecided
-    and the ``LANDING`` last ones of a source are taken, longest first, while
-    they fit into the words still due.  Blocks of about ``rows_per_block``
+    (tokens), so both totals hold exactly.  Two documents can stay undecided; they
+    are drawn with their probabilities.  For the ``LANDING`` last documents of a
+    source, all of them if it is small, this is done ``TRIALS`` times over, and the
+    draw that comes nearest to the words still due counts.  It may end above or
+    below them.  A NULL size counts as 0.  Blocks of about ``rows_per_block``
     documents are decided independently.  A source of one block lands at once,
     whatever the others need; the undecided documents of larger sources meet in
     the next pass.  Blocks and chances follow from a hash of the document, so
@@ -118,6 +123,7 @@ def _move_to_corners(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBat
         columns = (batch[c].to_pylist() for c in (
             "mix_block", "mix_lands", "mix_chance", "size", "mix_draw"))
         for row, (own_block, lands, chance, size, draw) in enumerate(zip(*columns)):
+            size = size or 0
             if own_block != block:
                 done += end_block()
                 moving, block, land = [], own_block, lands
@@ -153,9 +159,25 @@ def _step(units: list[list]) -> None:
 
 
 def _land(units: list[list]) -> list[list]:
-    """Take the last documents of a source, longest first, while their words are due."""
-    due = sum(u[0] * u[1] for u in units)
-    for u in sorted(units, key=lambda u: (-u[1], u[2])):
-        u[0] = 1.0 if u[1] <= due else 0.0
-        due -= u[0] * u[1]
+    """Decide the last documents of a source by the draw that meets their words best."""
+    open_units = [u for u in units if u[0] not in (0.0, 1.0)]
+    due = sum(u[0] * u[1] for u in open_units)
+    dice = random.Random(repr([u[2] for u in open_units]))
+    nearest, chosen = math.inf, []
+    for _ in range(TRIALS):
+        tried = [[u[0], u[1], dice.random(), i] for i, u in enumerate(open_units)]
+        dice.shuffle(tried)
+        moving, taken = [], []
+        for unit in tried:
+            moving.append(unit)
+            if len(moving) == 3:
+                _step(moving)
+                taken += [u for u in moving if u[0] == 1.0]
+                moving = [u for u in moving if u[0] not in (0.0, 1.0)]
+        taken += [u for u in moving if dice.random() < u[0]]
+        missed = abs(due - sum(u[1] for u in taken))
+        if missed < nearest:
+            nearest, chosen = missed, [u[3] for u in taken]
+    for i, unit in enumerate(open_units):
+        unit[0] = float(i in chosen)
     return units

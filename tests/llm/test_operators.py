@@ -57,6 +57,26 @@ def test_small_sources_meet_their_targets_beside_a_large_one(spark):
     assert len(missed) == 21 and sorted(missed)[10] < 0.002
 
 
+def test_tiny_sources_end_on_both_sides_of_their_targets(spark):
+    rng = random.Random(3)
+    rows = [(i, f"s{i % 60}", None if i % 97 == 0 else int(rng.lognormvariate(5, 1)) + 1)
+            for i in range(900)]
+    docs = spark.createDataFrame(rows, "doc_id long, source string, size long")
+    targets = docs.groupBy("source").agg(F.sum("size").alias("source_size")).withColumn(
+        "target", 0.4 * F.col("source_size"))
+    mixed = source_mix.mix_sources(docs, targets)
+    missed = [r.taken / r.target - 1 for r in mixed.groupBy("source").agg(
+        F.sum(F.col("size") * F.col("copies")).alias("taken")).join(targets, "source").collect()]
+    assert sum(m > 0 for m in missed) > 15 and sum(m < 0 for m in missed) > 15
+    assert sorted(map(abs, missed))[30] < 0.02
+    # long documents are taken no more often than short ones
+    typical = sorted(r[2] or 0 for r in rows)[450]
+    shares = {r.long: r.share for r in mixed.where("size > 0").groupBy(
+        (F.col("size") > typical).alias("long")).agg(F.avg("copies").alias("share")).collect()}
+    assert shares[True] == pytest.approx(0.4, abs=0.06) == shares[False]
+    assert source_mix.mix_sources(docs.where("false"), targets).count() == 0
+
+
 def test_url_rules_equal_a_plain_search(spark):
     rng = random.Random(3)
     names = ["a", "b", "www", "example", "com", "net"]
