@@ -18,7 +18,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from .. import schemas as S
-from ..operators import asof, changes, components, lookups, spatial
+from ..operators import areas, asof, changes, components, lookups, spatial
 from ..session import fresh_work_dir, materialize, session_time_zone
 from ..sources import extracts
 from ..sources.store import RegisterStore
@@ -479,3 +479,35 @@ def lookup_demand_forecast(spark: SparkSession, data_dir: str, horizon_days: int
     requests = models.request_districts(_lookups(spark, data_dir), build.location,
                                         session_time_zone(spark))
     return models.lookup_demand_forecast(requests, horizon_days)
+
+
+# ------------------------------------------------------------------ districts and sites
+
+def district_churn(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Businesses entering, leaving and changing districts, per month."""
+    build = _build(spark, data_dir)
+    return reports.district_churn(build.load_time_snapshots, *reports.period_bounds(build.obs))
+
+
+def snapshot_accuracy(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Disagreement of each month's snapshot with that month's extract, per column."""
+    build = _build(spark, data_dir)
+    return reports.snapshot_accuracy(build.load_time_snapshots, build.obs)
+
+
+def area_gazetteer(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The tree of the city's areas with spellings and extents, for a map's filter."""
+    return areas.area_gazetteer(_build(spark, data_dir, materialize_obs=False).obs)
+
+
+def site_vacancies(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Addresses that stood empty between occupants or stand empty now."""
+    build = _build(spark, data_dir)
+    return areas.site_vacancies(build.location, build.business, latest_period(build))
+
+
+def lookup_interest_by_section(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Which industry sections map users look up, beside how common they are."""
+    build = _build(spark, data_dir)
+    return lookups.lookup_interest_by_section(_lookups(spark, data_dir), build.files_with_periods,
+                                              materialize(build.load_time_snapshots))

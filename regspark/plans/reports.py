@@ -167,6 +167,51 @@ def snapshot_month_diff(snapshots: DataFrame, p1, p2) -> DataFrame:
             .filter(F.col("change").isNotNull()))
 
 
+def district_churn(snapshots: DataFrame, first, last) -> DataFrame:
+    """Businesses that entered, left or changed each district, per month.
+
+    The archive begins with month ``first`` and ends with ``last``, so nobody
+    enters in the one or leaves in the other.  A return after an absence is
+    neither; a move counts in the month in which the new district shows.
+    """
+    seen = Window.partitionBy("opendata_id").orderBy("period")
+    steps = snapshots.select("period", "bezirk", F.lag("period").over(seen).alias("before"),
+                             F.lag("bezirk").over(seen).alias("old_bezirk"),
+                             F.lead("period").over(seen).alias("after"))
+    known = F.col("before").isNotNull()
+    moved = known & ~F.col("bezirk").eqNullSafe(F.col("old_bezirk"))
+    kinds = {"entered": (~known & (F.col("period") != F.lit(first)), "bezirk"),
+             "departed": (F.col("after").isNull() & (F.col("period") != F.lit(last)), "bezirk"),
+             "moved_in": (moved, "bezirk"), "moved_out": (moved, "old_bezirk")}
+    events = F.array_compact(F.array(*(
+        F.when(applies, F.struct(F.lit(kind).alias("kind"), F.col(district).alias("bezirk")))
+        for kind, (applies, district) in kinds.items())))
+    return (steps.select("period", F.inline(events)).groupBy("period", "bezirk")
+            .agg(*(F.count_if(F.col("kind") == kind).alias(kind) for kind in kinds)))
+
+
+def snapshot_accuracy(snapshots: DataFrame, obs: DataFrame) -> DataFrame:
+    """How often each column of a month's snapshot differs from that month's extract.
+
+    The snapshot shows what the histories held, which keep first sightings only.
+    """
+    columns = [c for c in SNAPSHOT_COLUMNS if c not in ("opendata_id", "created_on", "period")]
+    reported = obs.select("opendata_id", "period", F.struct(*columns).alias("reported"))
+    both = snapshots.join(reported, ["opendata_id", "period"])
+
+    def counts(name: str):
+        shown, given = F.col(name), F.col(f"reported.{name}")
+        return F.struct(
+            F.lit(name).alias("column_name"),
+            F.count_if(shown.eqNullSafe(given)).alias("same"),
+            F.count_if(shown != given).alias("different"),
+            F.count_if(shown.isNull() & given.isNotNull()).alias("missing_in_snapshot"),
+            F.count_if(shown.isNotNull() & given.isNull()).alias("missing_in_extract"))
+
+    return (both.groupBy("period").agg(F.array(*map(counts, columns)).alias("compared"))
+            .select("period", F.inline("compared")))
+
+
 # ---------------------------------------------------------------- rebuilt month
 
 def industry_rollup_counts(snapshot: DataFrame) -> DataFrame:
