@@ -18,7 +18,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from .. import schemas as S
-from ..operators import areas, asof, changes, components, lookups, spatial
+from ..operators import areas, asof, changes, components, lookups, spatial, vintages
 from ..session import fresh_work_dir, materialize, session_time_zone
 from ..sources import extracts
 from ..sources.store import RegisterStore
@@ -481,6 +481,13 @@ def lookup_demand_forecast(spark: SparkSession, data_dir: str, horizon_days: int
     return models.lookup_demand_forecast(requests, horizon_days)
 
 
+def business_table_vintages(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every state of the business table as files arrived, to reproduce published figures."""
+    build = _build(spark, data_dir, materialize_obs=False)
+    return vintages.business_vintages(build.delivered,
+                                      vintages.file_validity(build.files_with_periods))
+
+
 # ------------------------------------------------------------------ districts and sites
 
 def district_churn(spark: SparkSession, data_dir: str) -> DataFrame:

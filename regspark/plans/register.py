@@ -12,6 +12,7 @@ from dataclasses import dataclass
 from functools import cached_property
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from ..operators import clean, history, snapshots
 from ..session import materialize, session_time_zone
@@ -78,6 +79,18 @@ class RegisterBuild:
         obs = self._split[0]
         return materialize(obs) if self.materialize_obs else obs
 
+    @cached_property
+    def delivered(self) -> DataFrame:
+        """Cleaned observations of every file, superseded ones included.
+
+        Each delivery is cleaned by itself, as if it were a month of its own.
+        """
+        lines = clean.annotate_lines(extracts.read_extracts(self.files, self.rows,
+                                                            self.session_tz))
+        own = lines.withColumn("period", F.struct("file_id", "period"))
+        return clean.split_rejects(own)[0].withColumns({
+            "file_id": F.col("period.file_id"), "period": F.col("period.period")})
+
     @property
     def rejects(self) -> DataFrame:
         return self._split[1]
