@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import math
+from collections.abc import Callable
 from dataclasses import dataclass
 
 from pyspark.sql import Column, DataFrame
@@ -11,8 +12,8 @@ from pyspark.sql import functions as F
 from ..session import materialize
 from .words import lower_ascii
 
-#: Largest number of keys a list may have: a filter takes about two bytes per
-#: key and travels with every task.
+#: Most keys that one cascade holds: a filter takes about two bytes per key and
+#: travels with every task.  Longer lists are dealt over several cascades.
 MAX_LISTED = 20_000_000
 
 
@@ -70,8 +71,6 @@ class FilterCascade:
         """
         inside = materialize(listed.select("key").where("key is not null").distinct())
         n_listed = inside.count()
-        if n_listed > MAX_LISTED:
-            raise ValueError(f"{n_listed} listed keys; a cascade takes up to {MAX_LISTED}")
         if not n_listed:
             return cls([])
         n_keys = universe.agg(F.approx_count_distinct("key")).first()[0]
@@ -112,24 +111,51 @@ def judge_urls(pages: DataFrame, rules: DataFrame, url: str = "url") -> DataFram
     Every URL is looked up under each of its parent domains with its path cut
     to each length that a rule has.  One cascade over all those keys tells the
     listed ones; a second one over the listed keys tells which of them block.
-    Columns of the same names are replaced.
+    More than ``MAX_LISTED`` rules are dealt by hash into parts, and the URLs
+    pass the cascades of one part after the other.
+
+    Without rules every URL is allowed.  Rules with a NULL are ignored, and a
+    rule listed with both verdicts blocks.  Columns of the same names are
+    replaced.
     """
     rules = materialize(rules.select(F.concat("host", "path").alias("key"),
-                                     F.length("path").alias("path_length"), "verdict"))
+                                     F.length("path").alias("path_length"), "verdict")
+                        .dropna())
     lengths = sorted(r[0] for r in rules.select("path_length").distinct().collect())
     host, path = url_parts(F.col(url))
-    judged = pages.drop("rule", "verdict").withColumns({"host": host, "path": path})
+    judged = pages.drop("rule", "verdict").withColumns({
+        "host": host, "path": path, "rule": F.lit(None).cast("string"), "verdict": F.lit("allow")})
     labels = F.split("host", r"\.")
     domains = F.transform(F.sequence(F.lit(1), F.size(labels)),
                           lambda i: F.array_join(F.slice(labels, i, F.size(labels)), "."))
     cuts = F.array(*(F.when(F.length("path") >= n, F.substring("path", 1, n)) for n in lengths))
     keys = F.flatten(F.transform(
         domains, lambda d: F.transform(F.array_compact(cuts), lambda p: F.concat(d, p))))
-    universe = judged.select(F.explode(keys).alias("key"))
+    n_parts = math.ceil(rules.count() / MAX_LISTED)
+    for part in range(n_parts):
+        def own(key: Column, part: int = part) -> Column:
+            return F.pmod(F.xxhash64(F.lit("part"), key), F.lit(n_parts)) == part
+
+        judged = _judge_by_part(judged, keys, rules.where(own(F.col("key"))), own)
+        if n_parts > 1:
+            judged = materialize(judged)
+    return judged
+
+
+def _judge_by_part(judged: DataFrame, keys: Column, rules: DataFrame,
+                   own: Callable[[Column], Column]) -> DataFrame:
+    """Replace rule and verdict where a longer one of ``rules`` fits.
+
+    ``own`` tells whether a key belongs to the part that ``rules`` are.
+    """
+    universe = judged.select(F.explode(keys).alias("key")).where(own(F.col("key")))
     listed = FilterCascade.build(rules, universe)
     blocking = FilterCascade.build(rules.where("verdict = 'block'"), rules)
-    fitting = F.transform(F.filter(keys, listed.contains),
+    # a key of another part is outside the universe, so the cascade alone can't judge it
+    fitting = F.transform(F.filter(keys, lambda k: own(k) & listed.contains(k)),
                           lambda k: F.struct(F.length(k).alias("length"), k.alias("key")))
-    judged = judged.withColumn("rule", F.array_max(fitting)["key"])
-    return judged.withColumn("verdict", F.when(
-        F.col("rule").isNotNull() & blocking.contains(F.col("rule")), "block").otherwise("allow"))
+    earlier = F.array(F.struct(F.length("rule").alias("length"), F.col("rule").alias("key")))
+    judged = judged.withColumn("rule", F.array_max(F.concat(fitting, earlier))["key"])
+    verdict = F.when(blocking.contains(F.col("rule")), "block").otherwise("allow")
+    return judged.withColumn("verdict", F.when(F.col("rule").isNotNull() & own(F.col("rule")),
+                                               verdict).otherwise(F.col("verdict")))

@@ -77,7 +77,9 @@ def test_tiny_sources_end_on_both_sides_of_their_targets(spark):
     assert source_mix.mix_sources(docs.where("false"), targets).count() == 0
 
 
-def test_url_rules_equal_a_plain_search(spark):
+@pytest.mark.parametrize("most_listed", [url_filter.MAX_LISTED, 25])
+def test_url_rules_equal_a_plain_search(spark, monkeypatch, most_listed):
+    monkeypatch.setattr(url_filter, "MAX_LISTED", most_listed)
     rng = random.Random(3)
     names = ["a", "b", "www", "example", "com", "net"]
     host = lambda: ".".join(rng.choice(names) for _ in range(rng.randrange(1, 5)))
@@ -94,6 +96,16 @@ def test_url_rules_equal_a_plain_search(spark):
         assert (r.rule, r.verdict) == (best, fits.get(best, "allow"))
 
 
+def test_url_rules_missing_or_contradictory(spark):
+    pages = spark.createDataFrame([("http://a.b/x", "old"), (None, "old")], "url string, rule string")
+    schema = "host string, path string, verdict string"
+    for rules, expected in [([], (None, "allow")), ([("b", None, "block")], (None, "allow")),
+                            ([("b", "/", "allow"), ("b", "/", "block")], ("b/", "block"))]:
+        judged = url_filter.judge_urls(pages, spark.createDataFrame(rules, schema)).collect()
+        assert {(r.url, r.rule, r.verdict) for r in judged} == {
+            ("http://a.b/x", *expected), (None, None, "allow")}
+
+
 def test_licenses_with_edits_and_phrases(spark):
     texts = ["One two. Released under the MIT License.", "mit License, MIT license", None, "",
              "Licensed under the Apache (the) License, Version 2.0.", "the mit of license"]
