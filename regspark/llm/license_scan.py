@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from ..session import materialize
@@ -15,7 +15,7 @@ PHRASES = {
     "general public license": "gpl",
 }
 
-#: Usual wordings of public licence notices.
+#: Usual wordings of public licence notices, and short licences in full.
 TEMPLATES = [
     ("mit", "Released under the MIT License."),
     ("mit", "Permission is hereby granted, free of charge, to any person obtaining a copy of this "
@@ -33,18 +33,67 @@ TEMPLATES = [
     ("cc-by-nc-4.0", "Licensed under CC BY-NC 4.0."),
     ("cc-by-4.0", "This work is licensed under a Creative Commons Attribution 4.0 International "
                   "License."),
+    ("mit", """Permission is hereby granted, free of charge, to any person obtaining a copy
+of this software and associated documentation files (the "Software"), to deal
+in the Software without restriction, including without limitation the rights
+to use, copy, modify, merge, publish, distribute, sublicense, and/or sell
+copies of the Software, and to permit persons to whom the Software is
+furnished to do so, subject to the following conditions:
+
+The above copyright notice and this permission notice shall be included in all
+copies or substantial portions of the Software.
+
+THE SOFTWARE IS PROVIDED "AS IS", WITHOUT WARRANTY OF ANY KIND, EXPRESS OR
+IMPLIED, INCLUDING BUT NOT LIMITED TO THE WARRANTIES OF MERCHANTABILITY,
+FITNESS FOR A PARTICULAR PURPOSE AND NONINFRINGEMENT. IN NO EVENT SHALL THE
+AUTHORS OR COPYRIGHT HOLDERS BE LIABLE FOR ANY CLAIM, DAMAGES OR OTHER
+LIABILITY, WHETHER IN AN ACTION OF CONTRACT, TORT OR OTHERWISE, ARISING FROM,
+OUT OF OR IN CONNECTION WITH THE SOFTWARE OR THE USE OR OTHER DEALINGS IN THE
+SOFTWARE."""),
+    ("isc", """Permission to use, copy, modify, and/or distribute this software for any
+purpose with or without fee is hereby granted, provided that the above
+copyright notice and this permission notice appear in all copies.
+
+THE SOFTWARE IS PROVIDED "AS IS" AND THE AUTHOR DISCLAIMS ALL WARRANTIES WITH
+REGARD TO THIS SOFTWARE INCLUDING ALL IMPLIED WARRANTIES OF MERCHANTABILITY
+AND FITNESS. IN NO EVENT SHALL THE AUTHOR BE LIABLE FOR ANY SPECIAL, DIRECT,
+INDIRECT, OR CONSEQUENTIAL DAMAGES OR ANY DAMAGES WHATSOEVER RESULTING FROM
+LOSS OF USE, DATA OR PROFITS, WHETHER IN AN ACTION OF CONTRACT, NEGLIGENCE OR
+OTHER TORTIOUS ACTION, ARISING OUT OF OR IN CONNECTION WITH THE USE OR
+PERFORMANCE OF THIS SOFTWARE."""),
+    ("bsd-3-clause", """Redistributions of source code must retain the above copyright notice, this
+list of conditions and the following disclaimer.
+
+Redistributions in binary form must reproduce the above copyright notice, this
+list of conditions and the following disclaimer in the documentation and/or
+other materials provided with the distribution.
+
+Neither the name of the copyright holder nor the names of its contributors may
+be used to endorse or promote products derived from this software without
+specific prior written permission."""),
+    ("mpl-2.0", """This Source Code Form is subject to the terms of the Mozilla Public License,
+v. 2.0. If a copy of the MPL was not distributed with this file, You can obtain
+one at https://mozilla.org/MPL/2.0/."""),
 ]
 WIDTH = 3
+NEW_COLUMNS = ["scan_row", "n_words", "n_base", "first_word", "last_word", "base_labels"]
+#: Most different word runs of templates that are sent to every task, about 200 bytes each.
+MAX_BROADCAST_RUNS = 200_000
 
 
-def scan_licenses(docs: DataFrame, text: str = "text", min_cover: float = 0.7,
-                  drift: int = 3) -> tuple[DataFrame, DataFrame]:
+def scan_licenses(docs: DataFrame, templates: DataFrame | None = None, text: str = "text",
+                  min_cover: float = 0.7, drift: int = 3) -> tuple[DataFrame, DataFrame]:
     """Licence notices in every whole text.
 
     Returns the documents without ``text`` but with ``scan_row`` (a number of
     the row), ``n_words`` and, for the fixed phrases, ``n_base``,
     ``first_word``, ``last_word`` and ``base_labels``; and the notices found:
     ``scan_row``, ``label``, ``first_word``, ``last_word`` and ``cover``.
+    Document columns with one of the new names are replaced.
+
+    ``templates`` has a ``label`` and a ``text`` per wording to look for; by
+    default they are ``TEMPLATES``.  Rows without either are ignored, as are
+    wordings of fewer than three words.
 
     All runs of three words are joined with the templates' runs by hash.  A
     copied notice puts its runs on one diagonal, the offset between text and
@@ -53,8 +102,12 @@ def scan_licenses(docs: DataFrame, text: str = "text", min_cover: float = 0.7,
     counts when it shows at least ``min_cover`` of the template's runs, each
     compared word by word.  NULL and empty texts have no words and no notice.
     """
-    spark = docs.sparkSession
-    kept = [c for c in docs.columns if c != text]
+    if templates is None:
+        templates = docs.sparkSession.createDataFrame(TEMPLATES, "label string, text string")
+    runs = materialize(_template_runs(templates))
+    if runs.count() <= MAX_BROADCAST_RUNS:
+        runs = F.broadcast(runs)
+    kept = [c for c in docs.columns if c not in (text, *NEW_COLUMNS)]
     words = split_words(lower_ascii(F.col(text)), NON_ALPHANUMERIC)
     texts = docs.select(F.monotonically_increasing_id().alias("scan_row"), F.struct(
         *(f"`{c}`" for c in kept)).alias("record"), words.alias("words"))
@@ -66,7 +119,7 @@ def scan_licenses(docs: DataFrame, text: str = "text", min_cover: float = 0.7,
         starts.select("scan_row", "record", "at", F.size("words").alias("n_words"),
                       _phrase_at("words").alias("phrase"), gram_hash("words", WIDTH).alias("gram"),
                       "words")
-        .join(F.broadcast(_template_runs(spark)), "gram", "left")
+        .join(runs, "gram", "left")
         .withColumn("places", F.when(
             F.col("places").isNotNull()
             & (F.slice("words", F.col("at") + 1, WIDTH) == F.col("template_run")),
@@ -118,11 +171,10 @@ def _phrase_at(words: str) -> Column:
     return label
 
 
-def _template_runs(spark: SparkSession) -> DataFrame:
+def _template_runs(templates: DataFrame) -> DataFrame:
     """One row per distinct run of words in the templates, with its places there."""
-    templates = spark.createDataFrame(
-        [(i, label, text) for i, (label, text) in enumerate(TEMPLATES)],
-        "template int, label string, text string")
+    templates = templates.select("label", "text").dropna().distinct().select(
+        F.xxhash64("label", "text").alias("template"), "label", "text")
     words = split_words(lower_ascii(F.col("text")), NON_ALPHANUMERIC)
     runs = explode_grams(templates.withColumn("words", words), "words", WIDTH)
     place = F.struct("template", "label", F.col("at").alias("template_at"),

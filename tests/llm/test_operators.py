@@ -120,6 +120,39 @@ def test_licenses_with_edits_and_phrases(spark):
     assert (0, "mit") in found and not {d for d, _ in found} & {1, 2, 3, 5}
 
 
+@pytest.mark.parametrize("most_sent", [license_scan.MAX_BROADCAST_RUNS, 0])
+def test_licenses_of_a_given_table(spark, monkeypatch, most_sent):
+    """Made-up licences; texts hold one in full, with a tenth of its words changed, or half of it."""
+    monkeypatch.setattr(license_scan, "MAX_BROADCAST_RUNS", most_sent)
+    rng = random.Random(21)
+    wording = {label: some_text(rng, 60).split() for label in ["first", "second"]}
+    changed = list(wording["second"])
+    changed[10:13] = ["new"] * 3
+    changed[40:43] = []
+    texts = [["intro"] * 5 + wording["first"] + ["end"], changed, wording["first"][:30], []]
+    docs = spark.createDataFrame([(i, " ".join(t), -1) for i, t in enumerate(texts)],
+                                 "doc_id long, text string, n_words int")
+    templates = spark.createDataFrame(
+        [(label, " ".join(words)) for label, words in wording.items()]
+        + [("first", " ".join(wording["first"])), ("short", "new new"), (None, "end"), ("no", None)],
+        "label string, text string")
+    scanned, notices = license_scan.scan_licenses(docs, templates)
+    assert {r.doc_id: r.n_words for r in scanned.collect()} == {0: 66, 1: 57, 2: 30, 3: 0}
+    found = scanned.select("doc_id", "scan_row").join(notices, "scan_row").collect()
+    assert {(r.doc_id, r.label, r.first_word, r.last_word) for r in found} == {
+        (0, "first", 5, 64), (1, "second", 0, 56)}
+
+
+def test_full_license_texts_are_recognised(spark):
+    texts = [text for _, text in license_scan.TEMPLATES]
+    docs = spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string")
+    scanned, notices = license_scan.scan_licenses(docs)
+    found = {(r.doc_id, r.label) for r in scanned.join(notices, "scan_row").select(
+        "doc_id", notices["label"]).collect()}
+    assert {(i, label) for i, (label, _) in enumerate(license_scan.TEMPLATES)} <= found
+    assert not {label for i, label in found if texts[i].startswith("This Source")} - {"mpl-2.0"}
+
+
 def test_quality_counts_and_empty_texts(spark):
     rng = random.Random(5)
     texts = [some_text(rng, 80) for _ in range(40)] + [None, "", "a b\n\na b\n #x", "go " * 50]
