@@ -103,7 +103,9 @@ def scan_licenses(docs: DataFrame, templates: DataFrame | None = None, text: str
     compared word by word.  NULL and empty texts have no words and no notice.
     """
     if templates is None:
-        templates = docs.sparkSession.createDataFrame(TEMPLATES, "label string, text string")
+        known = [F.struct(F.lit(label).alias("label"), F.lit(wording).alias("text"))
+                 for label, wording in TEMPLATES]
+        templates = docs.sparkSession.range(1).select(F.inline(F.array(*known)))
     runs = materialize(_template_runs(templates))
     if runs.count() <= MAX_BROADCAST_RUNS:
         runs = F.broadcast(runs)
