@@ -122,6 +122,30 @@ def test_repair_of_a_restored_backup_leaves_the_rebuilt_tables(spark, data_root,
         assert rows_of(database.read_table(spark, url, name), target.columns) == expected
 
 
+def test_embedded_database_in_a_folder_given_as_url():
+    assert {database.embedded_url(p) for p in ("/a/b", "file:/a/b", "file:///a/b")} == {
+        "jdbc:derby:/a/b;create=true"}
+
+
+def test_backup_rows_without_an_id_are_restored_and_repaired(spark, workdir):
+    url, day = database.embedded_url(f"{workdir}/db"), dt.date(2024, 1, 1)
+    business = spark.createDataFrame([(1, "a", 1, day, day, 5), (2, None, 1, day, day, None)],
+                                     "key long, opendata_id string, business_type int, "
+                                     "created_on date, updated_on date, business_age int")
+    branch = spark.createDataFrame([(1, None, day, 7), (2, None, day, 7), (3, "a", day, None)],
+                                   "key long, opendata_id string, created_on date, ihk_branch_id int")
+    copied = database.copy_tables(spark, {"business": business, "branch": branch}, url)
+    assert rows_of(copied) == {("business", 2): 1, ("branch", 3): 1}
+    assert rows_of(database.read_table(spark, url, "business")) == rows_of(business)
+    assert rows_of(database.read_table(spark, url, "branch")) == rows_of(branch)
+
+    changes = repair.register_changes(business, branch, business.where("key = 1"),
+                                      branch.where("key = 3"))
+    database.apply_changes(changes, url)
+    assert [r.key for r in database.read_table(spark, url, "business").collect()] == [1]
+    assert [r.key for r in database.read_table(spark, url, "branch").collect()] == [3]
+
+
 def test_changes_handle_repeated_and_missing_ids(spark):
     kind = "key long, opendata_id string, created_on date, ihk_branch_id int"
     day = dt.date(2024, 1, 1)
