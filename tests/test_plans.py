@@ -2,6 +2,7 @@
 
 import pytest
 
+from regspark.operators.clean import gather_by_business
 from regspark.plans import jobs
 
 PLANNED = [
@@ -47,3 +48,17 @@ def test_month_filter_reaches_stored_partitions(spark, data_root, tmp_path):
     month = store.loaded_periods()[-1]
     plan = plan_of(store.history("employees", before=month))
     assert "PartitionFilters" in plan and "created_on" in plan.split("PartitionFilters")[1]
+
+
+def test_lines_are_shuffled_once_for_cleaning_and_grouping(spark, data_root):
+    plan = plan_of(jobs.register_businesses(spark, f"{data_root}/sf0.001"))
+    shuffles = [line for line in plan.splitlines() if "Exchange hashpartitioning(" in line]
+    # the other one picks each month's file from the few deliveries
+    assert len(shuffles) == 2 and any("(business" in line for line in shuffles), shuffles
+
+
+def test_only_lines_of_one_id_are_brought_together(spark):
+    lines = spark.range(100).selectExpr(
+        "if(id < 50, '7.0', null) opendata_id", "struct(id as file, id as row) line_id")
+    sizes = gather_by_business(lines).groupBy("business").count().collect()
+    assert sorted(r["count"] for r in sizes) == [1] * 50 + [50]
