@@ -146,6 +146,14 @@ def test_backup_rows_without_an_id_are_restored_and_repaired(spark, workdir):
     assert [r.key for r in database.read_table(spark, url, "branch").collect()] == [3]
 
 
+def test_rows_with_and_without_an_id_are_copied_in_one_batch(spark, workdir):
+    rows = spark.range(20).selectExpr("id as key", "if(id % 3 = 1, null, string(id)) opendata_id")
+    url = database.embedded_url(f"{workdir}/db")
+    copied = database.copy_tables(spark, {"business": rows.coalesce(1)}, url)
+    assert rows_of(copied) == {("business", 20): 1}
+    assert rows_of(database.read_table(spark, url, "business")) == rows_of(rows)
+
+
 def test_changes_handle_repeated_and_missing_ids(spark):
     kind = "key long, opendata_id string, created_on date, ihk_branch_id int"
     day = dt.date(2024, 1, 1)
