@@ -62,3 +62,9 @@ def test_only_lines_of_one_id_are_brought_together(spark):
         "if(id < 50, '7.0', null) opendata_id", "struct(id as file, id as row) line_id")
     sizes = gather_by_business(lines).groupBy("business").count().collect()
     assert sorted(r["count"] for r in sizes) == [1] * 50 + [50]
+
+
+def test_positions_seen_again_are_not_gathered(spark, data_root):
+    plan = plan_of(jobs.load_time_snapshots(spark, f"{data_root}/sf0.001"))
+    gathering = plan[plan.index("collect_list("):]
+    assert "min(struct(period" in gathering and "business_age" not in gathering.split("Scan")[0]
