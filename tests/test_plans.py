@@ -2,6 +2,7 @@
 
 import pytest
 
+from regspark.operators import clean
 from regspark.operators.clean import gather_by_business
 from regspark.plans import jobs
 
@@ -64,6 +65,12 @@ def test_only_lines_of_one_id_are_brought_together(spark):
     assert sorted(r["count"] for r in sizes) == [1] * 50 + [50]
 
 
+def test_more_lines_are_cleaned_by_more_tasks(spark, monkeypatch):
+    monkeypatch.setattr(clean, "LINES_PER_TASK", 10)
+    lines = spark.range(200).selectExpr("string(id) opendata_id", "struct(id as file) line_id")
+    assert gather_by_business(lines).rdd.getNumPartitions() == 20
+
+
 def test_positions_seen_again_are_not_gathered(spark, data_root):
     plan = plan_of(jobs.load_time_snapshots(spark, f"{data_root}/sf0.001"))
     gathering = plan[plan.index("collect_list("):]
