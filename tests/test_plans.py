@@ -75,3 +75,8 @@ def test_positions_seen_again_are_not_gathered(spark, data_root):
     plan = plan_of(jobs.load_time_snapshots(spark, f"{data_root}/sf0.001"))
     gathering = plan[plan.index("collect_list("):]
     assert "min(struct(period" in gathering and "business_age" not in gathering.split("Scan")[0]
+
+
+def test_only_repeated_lines_are_compared_with_each_other(spark, data_root):
+    plan = plan_of(jobs.duplicate_id_report(spark, f"{data_root}/sf0.001"))
+    assert plan.index("Expand") < plan.index(">= 2")  # inner steps come last
