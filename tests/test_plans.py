@@ -5,6 +5,7 @@ import pytest
 from regspark.operators import clean
 from regspark.operators.clean import gather_by_business
 from regspark.plans import jobs
+from regspark.plans.register import RegisterBuild
 
 PLANNED = [
     "clean_extract", "reject_rows", "register_businesses", "size_history", "industry_history",
@@ -80,3 +81,11 @@ def test_positions_seen_again_are_not_gathered(spark, data_root):
 def test_only_repeated_lines_are_compared_with_each_other(spark, data_root):
     plan = plan_of(jobs.duplicate_id_report(spark, f"{data_root}/sf0.001"))
     assert plan.index("Expand") < plan.index(">= 2")  # inner steps come last
+
+
+def test_stored_lines_keep_raw_cells_of_rejects_only(spark, data_root):
+    build = RegisterBuild.from_dir(spark, f"{data_root}/sf0.001", materialize_obs=False)
+    build.materialize_lines = True
+    assert build.annotated.where("kept and opendata_id is not null").isEmpty()
+    assert build.annotated.where("kept and c_bezirk is not null").count() > 0
+    assert build.rejects.where("opendata_id is not null").count() > 0
