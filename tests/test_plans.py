@@ -89,3 +89,25 @@ def test_stored_lines_keep_raw_cells_of_rejects_only(spark, data_root):
     assert build.annotated.where("kept and opendata_id is not null").isEmpty()
     assert build.annotated.where("kept and c_bezirk is not null").count() > 0
     assert build.rejects.where("opendata_id is not null").count() > 0
+
+
+def test_many_lines_are_cleaned_where_they_are_read(spark, data_root, workdir, monkeypatch):
+    from regspark.sources import extracts
+    data_dir = f"{data_root}/sf0.001"
+    rows = extracts.read_table(spark, data_dir, "extract_rows")
+    # every line of some businesses twice, dealt over several files
+    rows = rows.union(rows.where("opendata_id like '%7'"))
+    rows.repartition(8).write.parquet(f"{workdir}/extract_rows.parquet")
+
+    def build():
+        return RegisterBuild(extracts.read_extract_files(spark, data_dir),
+                             extracts.read_extract_rows(spark, workdir), materialize_obs=False)
+
+    spread = build()
+    assert "hashpartitioning(business" not in plan_of(spread.obs)
+    rows_of = [t.collect() for t in (spread.obs, spread.rejects, spread.delivered)]
+    monkeypatch.setattr(clean, "MOST_LISTED", -1)
+    gathered = build()
+    assert "hashpartitioning(business" in plan_of(gathered.obs)
+    for found, expected in zip(rows_of, (gathered.obs, gathered.rejects, gathered.delivered)):
+        assert sorted(map(repr, found)) == sorted(map(repr, expected.collect())) != []
