@@ -17,6 +17,8 @@ from pyspark.ml.functions import vector_to_array
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from ..session import materialize
+
 
 def _month_index(c):
     return F.year(c) * 12 + F.month(c) - 1
@@ -63,7 +65,13 @@ def exit_features(obs: DataFrame, snapshots: DataFrame) -> DataFrame:
 
 
 def exit_model(train: DataFrame, reg_param: float = 0.0) -> Pipeline:
-    """Logistic regression on one-hot codes and numeric features."""
+    """Logistic regression on one-hot codes and numeric features.
+
+    Equal rows are trained on as one with their number as its weight, which gives
+    the same model: training keeps its rows, and there are far fewer different ones.
+    """
+    features = [c for c in train.columns if c not in ("opendata_id", "period")]
+    train = materialize(train.groupBy(*features).agg(F.count("*").cast("double").alias("rows")))
     coded = ["type_code", "band_code", "section_code"]
     onehot = OneHotEncoder(inputCols=[c for c in coded],
                            outputCols=[c + "_vec" for c in coded], handleInvalid="keep")
@@ -71,7 +79,7 @@ def exit_model(train: DataFrame, reg_param: float = 0.0) -> Pipeline:
         inputCols=[c + "_vec" for c in coded] + ["age", "age_missing", "tenure",
                                                  "months_seen", "after_gap"],
         outputCol="features")
-    model = LogisticRegression(featuresCol="features", labelCol="exited",
+    model = LogisticRegression(featuresCol="features", labelCol="exited", weightCol="rows",
                                regParam=reg_param, maxIter=100)
     return Pipeline(stages=[onehot, assemble, model]).fit(train)
 
@@ -80,7 +88,7 @@ def exit_prediction(obs: DataFrame, snapshots: DataFrame, month=None) -> DataFra
     """Score each business of ``month`` (default: the newest month) by the
     probability that it is absent the next month, trained on all earlier
     months whose next month is known."""
-    features = exit_features(obs, snapshots)
+    features = materialize(exit_features(obs, snapshots))
     if month is None:
         month = obs.agg(F.max("period")).first()[0]
     train = features.filter(F.col("exited").isNotNull() & (F.col("period") < F.lit(month)))

@@ -30,6 +30,19 @@ def test_exit_labels_tell_gaps_and_missing_months_from_exits(spark):
     assert labels[("stays", 3)] is None and labels[("stays", 6)] is None
 
 
+def test_equal_rows_are_trained_on_as_one(spark):
+    # (section, age, exited, rows)
+    cells = [(1, 5, 0.0, 30), (1, 5, 1.0, 10), (2, 5, 0.0, 12), (2, 5, 1.0, 28)]
+    train = spark.createDataFrame(
+        [(0.0, 1.0, float(s), float(a), 0.0, 1.0, 1.0, 0.0, y) for s, a, y, n in cells
+         for _ in range(n)], "type_code double, band_code double, section_code double, age double, "
+        "age_missing double, tenure double, months_seen double, after_gap double, exited double")
+    fitted = models.exit_model(train)
+    assert fitted.stages[-1].summary.predictions.count() == len(cells)
+    shares = {r.section_code: r.probability[1] for r in fitted.transform(train.distinct()).collect()}
+    assert abs(shares[1.0] - 10 / 40) < 1e-3 and abs(shares[2.0] - 28 / 40) < 1e-3
+
+
 def test_forecast_keeps_quiet_districts(spark):
     monday = dt.date(2024, 1, 1)
     rows = [(1, monday, "old"), (2, monday, "old")] + [
