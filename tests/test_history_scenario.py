@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 
 from extract_builder import history_deliveries, write_extracts
 from regspark.operators import lookups
+from regspark.operators.snapshots import load_time_snapshots
 from regspark.plans.register import RegisterBuild
 
 NOV, DEC, JAN = dt.date(2023, 11, 1), dt.date(2023, 12, 1), dt.date(2024, 1, 1)
@@ -81,3 +82,13 @@ def test_lookup_returns_former_occupants(build):
     assert counts == {"1": 1, "2": 4, "7": 2}
     labels = found.filter("opendata_id = '2'").select("business_type_desc").distinct().collect()
     assert [r[0] for r in labels] == ["Kleingewerbetreibender"]
+
+
+def test_snapshots_carry_the_histories_they_are_given(build):
+    histories = {"location": build.location, "employees": build.employees,
+                 "branch": build.branch}
+    built = {tuple(r) for r in build.load_time_snapshots.collect()}
+    assert {tuple(r) for r in load_time_snapshots(build.obs, histories).collect()} == built
+    moved = histories | {"employees": build.employees.withColumn("employees_range", F.lit(7))}
+    bands = load_time_snapshots(build.obs, moved).select("employees_range").distinct()
+    assert [r[0] for r in bands.collect()] == [7]
